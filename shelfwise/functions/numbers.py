@@ -39,26 +39,17 @@ def unicode_trim(c) -> Column:
 def _resolve_marks(t: Column) -> Column:
     """Decide the decimal mark when commas and points may both occur.
 
-    Both present: the later one is the decimal mark and the other kind is
-    dropped. Only commas: they are decimal marks.
+    The last separator is the decimal mark when both kinds occur and the
+    other kind is dropped; commas alone are decimal marks. ``translate``
+    maps a comma to a point and deletes points in one step.
     """
-    has_comma = t.contains(",")
-    has_point = t.contains(".")
-    comma_is_last = t.rlike(r",[^.]*$")
-    return (
-        F.when(has_comma & has_point & comma_is_last,
-               F.translate(F.regexp_replace(t, r"\.", ""), ",", "."))
-        .when(has_comma & has_point, F.regexp_replace(t, ",", ""))
-        .when(has_comma, F.translate(t, ",", "."))
-        .otherwise(t)
-    )
+    return F.when(t.rlike(r",[^.]*$"), F.translate(t, ",.", ".")).otherwise(F.translate(t, ",", ""))
 
 
 def locale_clean(c) -> Column:
-    """The text the locale reader tries to read as a number."""
-    t = F.regexp_replace(_col(c), f"[ {NBSP}]", "")
-    t = F.regexp_replace(t, r"[^0-9,.\-]", "")
-    return _resolve_marks(t)
+    """The text the locale reader tries to read as a number: every character
+    but digits, separators and minus removed, the decimal mark resolved."""
+    return _resolve_marks(F.regexp_replace(_col(c), r"[^0-9,.\-]", ""))
 
 
 def locale_is_empty(c) -> Column:
@@ -67,21 +58,12 @@ def locale_is_empty(c) -> Column:
 
 def locale_failed(c) -> Column:
     """True when a non-null, non-empty text could not be read."""
-    return (
-        _col(c).isNotNull()
-        & ~locale_is_empty(c)
-        & ~locale_clean(c).rlike(_NUMBER)
-    )
+    return _col(c).isNotNull() & ~locale_is_empty(c) & locale_clean(c).try_cast(MONEY).isNull()
 
 
 def locale_decimal(c, dtype: str = MONEY) -> Column:
     """Locale reading as an exact decimal; null, empty and failures give 0."""
-    cleaned = locale_clean(c)
-    return (
-        F.when(_col(c).isNull() | locale_is_empty(c), F.lit(0).cast(dtype))
-        .when(cleaned.rlike(_NUMBER), cleaned.cast(dtype))
-        .otherwise(F.lit(0).cast(dtype))
-    )
+    return F.coalesce(locale_clean(c).try_cast(dtype), F.lit(0).cast(dtype))
 
 
 def locale_number(c) -> Column:
@@ -117,7 +99,7 @@ def prefix_number(c) -> Column:
     """Leading number after resolving separators as the locale reader does."""
     t = _resolve_marks(F.regexp_replace(_col(c), f"[ {NBSP}]", ""))
     tok = F.regexp_extract(t, r"^(-?[0-9]+(\.[0-9]+)?)", 1)
-    return F.when(tok == "", F.lit(0.0)).otherwise(tok.cast("double"))
+    return F.coalesce(tok.try_cast("double"), F.lit(0.0))
 
 
 def is_blank(c) -> Column:

@@ -198,7 +198,7 @@ def cover_columns(v: Column) -> list[Column]:
     """cover_1 ... cover_8: cumulative whole days of cover over the tiers."""
     out, acc = [], None
     for i, t in enumerate(TIERS, start=1):
-        term = F.when(v > 0, F.floor(F.col(t) / v)).otherwise(F.lit(0)).cast("bigint")
+        term = F.when(v > 0, (F.col(t) / v).cast("bigint")).otherwise(F.lit(0)).cast("bigint")
         acc = term if acc is None else acc + term
         out.append(acc.alias(f"cover_{i}"))
     return out
@@ -231,7 +231,7 @@ def plan_columns(df: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame
             F.lit(0), F.col("overseas_buffer") + F.col("cover_gap") + F.col("transit_buffer")
         ).cast("bigint"))
         .withColumn("cover_after", F.when(
-            v > 0, F.floor(F.col("purchase") / v + F.col("cover_8"))
+            v > 0, (F.col("purchase") / v + F.col("cover_8")).cast("bigint")
         ).otherwise(F.col("cover_8")).cast("bigint"))
         .withColumn("stock_value", stock_value_column(settings))
     )
@@ -354,8 +354,8 @@ def cluster_plan(spark: SparkSession, facts: DataFrame, products: DataFrame, sto
         .join(stock, ["product_id", "cluster"], "left")
         .fillna(0, subset=["velocity", "fbo_available", "fbo_inbound", "safety_days"])
     )
-    cover_a = F.when(v > 0, F.floor(F.col("fbo_available") / v)).otherwise(0).cast("bigint")
-    cover_i = cover_a + F.when(v > 0, F.floor(F.col("fbo_inbound") / v)).otherwise(0).cast("bigint")
+    cover_a = F.when(v > 0, (F.col("fbo_available") / v).cast("bigint")).otherwise(0).cast("bigint")
+    cover_i = cover_a + F.when(v > 0, (F.col("fbo_inbound") / v).cast("bigint")).otherwise(0).cast("bigint")
     return (
         df.withColumn("cover_available", cover_a)
         .withColumn("cover_inbound", cover_i)

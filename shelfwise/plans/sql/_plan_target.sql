@@ -63,6 +63,6 @@ plan_target AS (
     CAST(velocity * 20 AS BIGINT) AS transit_buffer,
     CAST(greatest(0, peak_28 * 15 + (40 - cover_8) * velocity + velocity * 20) AS BIGINT) AS purchase,
     CASE WHEN velocity > 0 THEN CAST(trunc(greatest(0, peak_28 * 15 + (40 - cover_8) * velocity + velocity * 20) / velocity + cover_8) AS BIGINT) ELSE cover_8 END AS cover_after,
-    CAST(trunc((CAST((sign(CAST(((fbo_available + fbo_inbound + overseas) * round(coalesce(landed_cost, 0), 2)) * 1000000 AS HUGEINT)) * sign(CAST((11.5) * 1000000 AS HUGEINT)) * ((2 * abs(CAST(((fbo_available + fbo_inbound + overseas) * round(coalesce(landed_cost, 0), 2)) * 1000000 AS HUGEINT)) * 100 + abs(CAST((11.5) * 1000000 AS HUGEINT))) // (2 * abs(CAST((11.5) * 1000000 AS HUGEINT))))) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)))
+    CAST(trunc((CAST((sign(CAST(CAST(((fbo_available + fbo_inbound + overseas) * round(coalesce(landed_cost, 0), 2)) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * sign(CAST(CAST((11.5) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * ((2 * abs(CAST(CAST(((fbo_available + fbo_inbound + overseas) * round(coalesce(landed_cost, 0), 2)) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 100 + abs(CAST(CAST((11.5) AS DECIMAL(38,6)) * 1000000 AS HUGEINT))) // (2 * abs(CAST(CAST((11.5) AS DECIMAL(38,6)) * 1000000 AS HUGEINT))))) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)))
          + round((express + fast + slow + local + purchased) * round(coalesce(purchase_cost, 0), 2), 2)) AS BIGINT) AS stock_value
   FROM plan_target_c)

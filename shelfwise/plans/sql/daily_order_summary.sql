@@ -7,5 +7,5 @@ WITH l AS (
   FROM order_facts WHERE day BETWEEN DATE '2025-09-01' AND DATE '2025-09-15'),
 g AS (SELECT day, product_id, CAST(coalesce(sum(units), 0) AS BIGINT) AS units, sum(price) AS ps, count(*) AS lines FROM l GROUP BY ALL)
 SELECT day, product_id, units, CAST(ps AS DECIMAL(18,2)) AS price_sum,
-  CAST((CAST((sign(CAST((ps) * 1000000 AS HUGEINT)) * sign(CAST((lines) * 1000000 AS HUGEINT)) * ((2 * abs(CAST((ps) * 1000000 AS HUGEINT)) * 100 + abs(CAST((lines) * 1000000 AS HUGEINT))) // (2 * abs(CAST((lines) * 1000000 AS HUGEINT))))) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2))) AS DECIMAL(18,2)) AS price_mean, lines
+  CAST((CAST((sign(CAST(CAST((ps) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * sign(CAST(CAST((lines) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * ((2 * abs(CAST(CAST((ps) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 100 + abs(CAST(CAST((lines) AS DECIMAL(38,6)) * 1000000 AS HUGEINT))) // (2 * abs(CAST(CAST((lines) AS DECIMAL(38,6)) * 1000000 AS HUGEINT))))) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2))) AS DECIMAL(18,2)) AS price_mean, lines
 FROM g

@@ -33,7 +33,6 @@ from shelfwise.sources.tables import OWN_STOCK, PRODUCTS, STOCK_SNAPSHOTS, read_
 
 M = "decimal(18,2)"
 R = "decimal(18,4)"
-CALC = "decimal(38,10)"
 
 REPORT_COLUMNS = [
     "category", "name", "offer_id", "product_id", "day", "list_price", "landed_cost", "avg_price",
@@ -45,17 +44,22 @@ REPORT_COLUMNS = [
 ]
 
 
-def _d(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0)).cast(CALC)
+def _d(c: str, dtype: str = "decimal(28,6)") -> Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast(dtype)
 
 
-def _per_unit(num: Column) -> Column:
-    units = F.col("units")
-    return F.when(units > 0, F.round(num / units.cast(CALC), 2)).otherwise(F.lit(0)).cast(M)
+def _ratio(num: Column, den: Column, places: int, dtype: str) -> Column:
+    """round(num / den) half away from zero, 0 unless den > 0.
 
+    Operands are cast to narrow decimals first so that Spark keeps at least
+    14 fraction digits in the quotient and the final rounding is exact.
+    """
+    q = num.cast("decimal(24,6)") / den.cast("decimal(20,4)")
+    return F.when(den > 0, F.round(q, places)).otherwise(F.lit(0)).cast(dtype)
 
-def _ratio(num: Column, den: Column, places: int, dtype: str) -> Column:
-    return F.when(den > 0, F.round(num / den, places)).otherwise(F.lit(0)).cast(dtype)
+
+def _per_unit(num: Column) -> Column:
+    return _ratio(num, F.col("units"), 2, M)
 
 
 def profit_inputs(spark: SparkSession, products: DataFrame, daily: DataFrame, rollup: DataFrame,
@@ -78,11 +82,12 @@ def profit_inputs(spark: SparkSession, products: DataFrame, daily: DataFrame, ro
 
 
 def with_unit_economics(df: DataFrame) -> DataFrame:
-    avg_price = _d("avg_price")
-    selling = F.round(avg_price * _d("commission_rate") + _d("fixed_fee") + _d("avg_logistics"), 2)
+    avg_price = _d("avg_price", M)
+    selling = F.round(avg_price * _d("commission_rate", "decimal(12,6)") + _d("fixed_fee", "decimal(18,4)")
+                      + _d("avg_logistics", M), 2)
     return (
         df.withColumn("selling_cost", selling.cast(M))
-        .withColumn("gross", F.round(avg_price - _d("landed_cost") - F.col("selling_cost"), 2).cast(M))
+        .withColumn("gross", F.round(avg_price - _d("landed_cost", "decimal(18,4)") - F.col("selling_cost"), 2).cast(M))
         .withColumn("template_cost", _per_unit(_d("mb_money_spent")))
         .withColumn("search_cost", _per_unit(_d("op_money_spent") + _d("op_money_spent_cpc")))
         .withColumn("profit", F.round(F.col("gross") - F.col("template_cost") - F.col("search_cost"), 2).cast(M))
@@ -93,7 +98,7 @@ def with_attribution(df: DataFrame) -> DataFrame:
     units = F.col("units")
 
     def share(x: str) -> Column:
-        return _ratio(F.col(x).cast(CALC) * 100, units.cast(CALC), 2, M)
+        return _ratio(F.col(x) * 100, units, 2, M)
 
     return (
         df.withColumn("template_units", (F.floor(_d("mb_orders")) + F.floor(_d("mb_models"))).cast("bigint"))
@@ -106,13 +111,13 @@ def with_attribution(df: DataFrame) -> DataFrame:
 
 
 def with_totals(df: DataFrame) -> DataFrame:
-    units = F.col("units").cast(CALC)
+    units = F.col("units").cast("decimal(20,0)")
 
     def total(x) -> Column:
-        c = F.col(x).cast(CALC) if isinstance(x, str) else x
+        c = F.col(x) if isinstance(x, str) else x
         return F.round(c * units, 2).cast(M)
 
-    amount = _d("amount")
+    amount = _d("amount", M)
     return (
         df.withColumn("total_goods_cost", total(_d("landed_cost")))
         .withColumn("total_selling_cost", total("selling_cost"))
@@ -122,8 +127,8 @@ def with_totals(df: DataFrame) -> DataFrame:
         .withColumn("payout", F.round(
             amount - F.col("total_selling_cost") - F.col("total_template_cost") - F.col("total_search_cost"), 2
         ).cast(M))
-        .withColumn("gross_margin", _ratio(F.col("gross").cast(CALC), _d("avg_price"), 4, R))
-        .withColumn("net_margin", _ratio(F.col("total_profit").cast(CALC), amount, 4, R))
+        .withColumn("gross_margin", _ratio(F.col("gross"), _d("avg_price", M), 4, R))
+        .withColumn("net_margin", _ratio(F.col("total_profit"), amount, 4, R))
         .withColumn("implied_stock", (F.coalesce(F.col("cover_4"), F.lit(0))
                                       * F.coalesce(F.col("plan_velocity"), F.lit(0))).cast("bigint"))
     )

@@ -79,11 +79,9 @@ def strict_number(c) -> Column:
 
 def first_token_decimal(c, dtype: str = MONEY) -> Column:
     """First unsigned number (comma or point as decimal mark), else 0."""
-    t = F.regexp_replace(unicode_trim(c), " ", "")
+    t = F.regexp_replace(F.coalesce(_col(c), F.lit("")), " ", "")
     tok = F.regexp_extract(t, r"([0-9]+([.,][0-9]+)?)", 1)
-    return F.when(tok == "", F.lit(0).cast(dtype)).otherwise(
-        F.translate(tok, ",", ".").cast(dtype)
-    )
+    return F.coalesce(F.translate(tok, ",", ".").try_cast(dtype), F.lit(0).cast(dtype))
 
 
 def first_token_number(c) -> Column:

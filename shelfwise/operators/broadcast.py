@@ -1,22 +1,23 @@
-"""Broadcast only what is proven small."""
+"""What is broadcast, and why its size is bounded.
 
-from __future__ import annotations
+Only two kinds of tables are broadcast by hint here:
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+* tables built from a parameter list (report days, target days): their size
+  is the length of that list;
+* tables of calendar days derived from the data (distinct snapshot dates):
+  at most one row per day, a few thousand for a decade.
 
-RULE_TABLE_ROWS = 10_000
+Rule and dimension tables (tariff rules, the cluster tree, campaigns) carry
+no hint: Spark broadcasts them by their statistics under
+``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks
+the real size at run time, falling back to a shuffled join when a table
+outgrows the threshold.
+"""
 
+from __future__ import annotations
 
-def bounded_broadcast(df: DataFrame, max_rows: int = RULE_TABLE_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows.
-
-    The size is checked with a bounded count (it reads at most
-    ``max_rows + 1`` rows). A larger table is returned as is, so Spark falls
-    back to a shuffled join instead of shipping it to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def day_table(spark: SparkSession, days: list[str], name: str = "day") -> DataFrame:
@@ -25,3 +26,8 @@ def day_table(spark: SparkSession, days: list[str], name: str = "day") -> DataFr
     return F.broadcast(
         spark.createDataFrame(rows, f"{name} string").select(F.to_date(name).alias(name))
     )
+
+
+def calendar_days(df: DataFrame, column: str) -> DataFrame:
+    """Distinct calendar days of ``column``, broadcast: one row per day."""
+    return F.broadcast(df.select(column).distinct())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.broadcast import bounded_broadcast
 
 
 def bracket_lookup(values: DataFrame, key: str, value: str, brackets: DataFrame,
@@ -13,10 +12,11 @@ def bracket_lookup(values: DataFrame, key: str, value: str, brackets: DataFrame,
     """Attach the first bracket (by ``position``) with low - eps <= v <= high + eps.
 
     A value in no bracket (between two of them) takes the bracket with the
-    largest position. ``brackets`` is a rule table: broadcast after a size
-    check. Adds ``position`` and the ``payload`` columns.
+    largest position. ``brackets`` is a rule table, joined with a nested
+    loop against the distinct values (Spark broadcasts it by size). Adds
+    ``position`` and the ``payload`` columns.
     """
-    b = bounded_broadcast(brackets.select("position", "low", "high", *payload))
+    b = brackets.select("position", "low", "high", *payload)
     v = F.col(value).cast("double")
     hits = (
         values.select(key, value).distinct()

@@ -14,10 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.broadcast import bounded_broadcast, day_table
+from shelfwise.operators.broadcast import day_table
 
-# Target dates are calendar days: a few thousand cover many years.
-MAX_TARGET_DATES = 20_000
 
 
 def daily_totals(facts: DataFrame, keys: Sequence[str], day: str = "day",
@@ -39,14 +37,14 @@ def trailing_sums(spark: SparkSession, daily: DataFrame, keys: Sequence[str],
     """Window sums ``sum_w`` per (target_date, keys).
 
     ``targets`` is a list of ISO days or a DataFrame with a ``target_date``
-    column. A key appears for a target date when it has a line in the widest
+    column of calendar days (broadcast: one row per day). A key appears for a target date when it has a line in the widest
     window.
     With ``peak_days`` the largest daily total in that window is added as
     ``peak_<n>`` and the earliest day reaching it as ``peak_day``.
     """
     widest = max(windows)
     if isinstance(targets, DataFrame):
-        tt = bounded_broadcast(targets.select("target_date").distinct(), MAX_TARGET_DATES)
+        tt = F.broadcast(targets.select("target_date").distinct())
         joined = daily.join(
             tt,
             (F.col(day) <= F.col("target_date"))

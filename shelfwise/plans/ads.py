@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates, numbers
-from shelfwise.operators.broadcast import bounded_broadcast, day_table
+from shelfwise.operators.broadcast import day_table
 from shelfwise.operators.dedup import latest_per_key
 from shelfwise.operators.even_fill import fill_report_days
 from shelfwise.settings import DEFAULT, ReportSettings, day_range
@@ -32,7 +32,6 @@ from shelfwise.sources.tables import AD_CAMPAIGNS, SEARCH_AD_ROWS, TEMPLATE_AD_R
 TEMPLATE_METRICS = ["views", "clicks", "orders", "orders_money", "money_spent", "models", "models_money"]
 SEARCH_METRICS = ["views", "clicks", "orders", "orders_money", "money_spent", "money_spent_cpc",
                   "orders_cpc", "orders_money_cpc"]
-CAMPAIGN_MAX_ROWS = 1_000_000
 
 
 def _as_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -64,10 +63,7 @@ def template_ads(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
         *[numbers.locale_decimal(m).alias(m) for m in TEMPLATE_METRICS],
     )
     latest = latest_per_key(parsed, ["campaign_id", "day", "sku"], ["report_id", "position"])
-    camp = bounded_broadcast(
-        campaigns.select("campaign_id", F.col("title").alias("campaign_title"), "state"),
-        CAMPAIGN_MAX_ROWS,
-    )
+    camp = campaigns.select("campaign_id", F.col("title").alias("campaign_title"), "state")
     return latest.join(camp, "campaign_id", "left").select(
         "campaign_id", "day", "sku", "name", "campaign_title", "state", *TEMPLATE_METRICS, "report_id"
     )
@@ -174,7 +170,7 @@ def campaign_efficiency(template: DataFrame, campaigns: DataFrame) -> DataFrame:
         (F.sum("orders") + F.sum("models")).alias("orders"),
         F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
     )
-    camp = bounded_broadcast(campaigns.select("campaign_id", "title", "state"), CAMPAIGN_MAX_ROWS)
+    camp = campaigns.select("campaign_id", "title", "state")
     return agg.join(camp, "campaign_id", "left").select(
         "campaign_id", "title", "state", "days",
         F.col("spend").cast("double").alias("spend"),

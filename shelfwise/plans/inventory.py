@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import keys
-from shelfwise.operators.broadcast import bounded_broadcast, day_table
+from shelfwise.operators.broadcast import calendar_days, day_table
 from shelfwise.operators.snapshots import latest_on_or_before, snapshot_for_days
 from shelfwise.plans.demand import cluster_demand, summarize
 from shelfwise.plans.orders import load_facts
@@ -37,7 +37,6 @@ from shelfwise.sources.tables import (
 TIERS = ["fbo_available", "fbo_inbound", "overseas", "express", "fast", "slow", "local", "purchased"]
 LANDED_TIERS = TIERS[:3]
 PURCHASE_TIERS = TIERS[3:]
-CLUSTER_TREE_MAX_ROWS = 100_000
 
 
 # ------------------------------------------------------------ cluster lookup
@@ -83,8 +82,7 @@ def warehouse_stock(stock_snapshots: DataFrame, cluster_tree: DataFrame) -> Data
     """Rows per (snapshot, sku, normalised warehouse) tagged with the
     warehouse's cluster ('UNKNOWN' when no cluster lists it). Exact repeated
     rows count once."""
-    lookup = bounded_broadcast(cluster_lookup(cluster_tree).select("name_key", "cluster"),
-                               CLUSTER_TREE_MAX_ROWS)
+    lookup = cluster_lookup(cluster_tree).select("name_key", "cluster")
     rows = stock_snapshots.distinct().withColumn("warehouse", keys.name_key("warehouse_name"))
     tagged = rows.join(lookup, F.col("warehouse") == F.col("name_key"), "left")
     return tagged.groupBy("snapshot_date", "sku", "warehouse").agg(
@@ -322,8 +320,7 @@ def cluster_names(cluster_tree: DataFrame) -> DataFrame:
 
 def report_spine(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     products = read_table(spark, folder, PRODUCTS).select("product_id", "offer_id")
-    clusters = bounded_broadcast(cluster_names(read_table(spark, folder, CLUSTER_TREE)).select("cluster"),
-                                 CLUSTER_TREE_MAX_ROWS)
+    clusters = cluster_names(read_table(spark, folder, CLUSTER_TREE)).select("cluster")
     return (
         products.crossJoin(day_table(spark, settings.report_days, "report_date"))
         .crossJoin(clusters)
@@ -344,7 +341,7 @@ def cluster_plan(spark: SparkSession, facts: DataFrame, products: DataFrame, sto
         F.sum("free_to_sell").cast("bigint").alias("fbo_available"),
         F.sum("promised").cast("bigint").alias("fbo_inbound"),
     ).select(F.col("sku").cast("string").alias("product_id"), "cluster", "fbo_available", "fbo_inbound")
-    clusters = bounded_broadcast(cluster_names(cluster_tree), CLUSTER_TREE_MAX_ROWS)
+    clusters = cluster_names(cluster_tree)
     spine = products.select("product_id").crossJoin(clusters).withColumn(
         "cluster_key", F.upper(F.col("cluster"))
     )
@@ -381,14 +378,14 @@ def cover_history(spark: SparkSession, facts: DataFrame, products: DataFrame, st
                   own_stock: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Total stock and days of cover per product at every marketplace
     snapshot date, velocity taken at that date."""
-    snap_days = stock_snapshots.select(F.col("snapshot_date").alias("target_date")).distinct()
+    snap_days = calendar_days(stock_snapshots.select(F.col("snapshot_date").alias("target_date")), "target_date")
     demand = summarize(spark, facts, snap_days, settings=settings, with_peak=False).select(
         F.col("target_date").alias("snapshot_date"), "product_id", "velocity"
     )
     fbo = fbo_by_snapshot(stock_snapshots)
     own = own_by_snapshot(own_stock, settings)
     spine = products.select("product_id").crossJoin(
-        bounded_broadcast(snap_days.withColumnRenamed("target_date", "snapshot_date"), 100_000)
+        snap_days.withColumnRenamed("target_date", "snapshot_date")
     )
     df = (
         spine.join(demand, ["snapshot_date", "product_id"], "left")

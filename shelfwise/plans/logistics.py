@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates, keys
-from shelfwise.operators.broadcast import bounded_broadcast, day_table
+from shelfwise.operators.broadcast import day_table
 from shelfwise.operators.ranges import bracket_lookup
 from shelfwise.plans.ledger import charge_totals, load_accruals, shipment_fees
 from shelfwise.plans.orders import ORDER_KEY, live_lines, load_facts
@@ -60,10 +60,8 @@ def days_without_hours(spark: SparkSession, hours: DataFrame, days: Sequence[str
 def hour_multipliers(hours: DataFrame, tariff_rules: DataFrame,
                      settings: ReportSettings = DEFAULT) -> DataFrame:
     """Coefficient and percent of price for each day's clamped hours."""
-    rules = bounded_broadcast(
-        tariff_rules.where(F.col("rule_kind") == "hours").select(
-            F.col("low").cast("bigint").alias("clamped_hours"), "coefficient", "percent"
-        )
+    rules = tariff_rules.where(F.col("rule_kind") == "hours").select(
+        F.col("low").cast("bigint").alias("clamped_hours"), "coefficient", "percent"
     )
     clamped = F.least(F.greatest(F.col("hours"), F.lit(settings.min_hours)), F.lit(settings.max_hours))
     return hours.select("day", "hours", clamped.cast("bigint").alias("clamped_hours")).join(

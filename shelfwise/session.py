@@ -45,18 +45,17 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is
-    unset (a local run) a fresh folder under the system temp area is taken
-    and recorded in the session, so later calls reuse it.
+    Uses the checkpoint folder the cluster names (``spark.checkpoint.dir``).
+    Only when none is set (a local run) a fresh folder under the system temp
+    area is taken and recorded in the context, so later calls reuse it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="shelfwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfwise-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

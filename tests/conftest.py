@@ -21,11 +21,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[8]", shuffle_partitions=8)
+    s = build_session(master="local[8]", shuffle_partitions=8,
+                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="shelfwise-test-ckpt-")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="shelfwise-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", path)
     yield s
 
 

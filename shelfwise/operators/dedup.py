@@ -22,12 +22,22 @@ def _cols(cs) -> list[Column]:
 
 def _pick(df: DataFrame, keys: Sequence, order: Sequence, latest: bool,
           exact_text: bool) -> DataFrame:
-    key_cols = exact_key(*keys) if exact_text else _cols(keys)
-    named = [k.alias(f"__k{i}") for i, k in enumerate(key_cols)]
-    row = F.struct(*[F.col(c) for c in df.columns])
     ordering = F.struct(*_cols(order))
+    if exact_text:
+        # Keys compare as text with null = '', but the row keeps its own
+        # spelling, so the whole row travels in the struct.
+        named = [k.alias(f"__k{i}") for i, k in enumerate(exact_key(*keys))]
+        row = F.struct(*[F.col(c) for c in df.columns])
+        pick = F.max_by(row, ordering) if latest else F.min_by(row, ordering)
+        return df.groupBy(*named).agg(pick.alias("__row")).select("__row.*")
+    # Typed keys are grouping columns themselves, so filters on them are
+    # pushed below the aggregate (and on to the scan).
+    names = [k for k in keys if isinstance(k, str)]
+    rest = [c for c in df.columns if c not in names]
+    row = F.struct(*[F.col(c) for c in rest])
     pick = F.max_by(row, ordering) if latest else F.min_by(row, ordering)
-    return df.groupBy(*named).agg(pick.alias("__row")).select("__row.*")
+    out = df.groupBy(*keys).agg(pick.alias("__row")).select(*names, "__row.*")
+    return out.select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: Sequence, order: Sequence,

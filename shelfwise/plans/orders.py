@@ -32,11 +32,14 @@ ORDER_COLUMNS = [
     "amount", "cluster",
 ]
 TEXT_COLUMNS = ORDER_COLUMNS[2:]
+# Columns the reports read; the long product name and the ship time are
+# left out before the de-duplicating shuffle.
+FACT_COLUMNS = [c for c in ORDER_COLUMNS if c not in ("product_name", "shipped_at")]
 
 
-def stored_orders(order_lines: DataFrame) -> DataFrame:
+def stored_orders(order_lines: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
     """The stored order table: first row per key in (batch_id, row_no) order."""
-    return first_per_key(order_lines.select(*ORDER_COLUMNS), ORDER_KEY, ["batch_id", "row_no"])
+    return first_per_key(order_lines.select(*columns), ORDER_KEY, ["batch_id", "row_no"])
 
 
 def with_order_day(stored: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def order_facts(stored: DataFrame) -> DataFrame:
 
 
 def load_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return order_facts(stored_orders(read_table(spark, folder, ORDER_LINES)))
+    """Order facts of the stored lines, de-duplicated from the exports."""
+    return order_facts(stored_orders(read_table(spark, folder, ORDER_LINES), FACT_COLUMNS))
 
 
 def is_live(status_col: str = "status", cancelled: str = DEFAULT.cancelled_status):

@@ -220,19 +220,20 @@ def plan_columns(df: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame
     from velocity, peak_28, tier units, covers and unit costs."""
     v = F.col("velocity")
     safety = F.lit(settings.safety_days)
-    return (
-        df.withColumn("promotable", (F.greatest(F.lit(0), F.col("cover_8") - safety) * v).cast("bigint"))
-        .withColumn("overseas_buffer", (F.col("peak_28") * settings.overseas_peak_days).cast("bigint"))
-        .withColumn("cover_gap", ((safety - F.col("cover_8")) * v).cast("bigint"))
-        .withColumn("transit_buffer", (v * settings.transit_days).cast("bigint"))
-        .withColumn("purchase", F.greatest(
-            F.lit(0), F.col("overseas_buffer") + F.col("cover_gap") + F.col("transit_buffer")
-        ).cast("bigint"))
-        .withColumn("cover_after", F.when(
-            v > 0, (F.col("purchase") / v + F.col("cover_8")).cast("bigint")
-        ).otherwise(F.col("cover_8")).cast("bigint"))
-        .withColumn("stock_value", stock_value_column(settings))
-    )
+    parts = df.withColumns({
+        "promotable": (F.greatest(F.lit(0), F.col("cover_8") - safety) * v).cast("bigint"),
+        "overseas_buffer": (F.col("peak_28") * settings.overseas_peak_days).cast("bigint"),
+        "cover_gap": ((safety - F.col("cover_8")) * v).cast("bigint"),
+        "transit_buffer": (v * settings.transit_days).cast("bigint"),
+        "stock_value": stock_value_column(settings),
+    })
+    purchase = F.greatest(
+        F.lit(0), F.col("overseas_buffer") + F.col("cover_gap") + F.col("transit_buffer")
+    ).cast("bigint")
+    with_purchase = parts.withColumn("purchase", purchase)
+    cover_after = F.when(v > 0, (F.col("purchase") / v + F.col("cover_8")).cast("bigint")).otherwise(
+        F.col("cover_8")).cast("bigint")
+    return with_purchase.withColumn("cover_after", cover_after)
 
 
 PLAN_COLUMNS = (

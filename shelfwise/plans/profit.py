@@ -84,14 +84,16 @@ def profit_inputs(spark: SparkSession, products: DataFrame, daily: DataFrame, ro
 def with_unit_economics(df: DataFrame) -> DataFrame:
     avg_price = _d("avg_price", M)
     selling = F.round(avg_price * _d("commission_rate", "decimal(12,6)") + _d("fixed_fee", "decimal(18,4)")
-                      + _d("avg_logistics", M), 2)
-    return (
-        df.withColumn("selling_cost", selling.cast(M))
-        .withColumn("gross", F.round(avg_price - _d("landed_cost", "decimal(18,4)") - F.col("selling_cost"), 2).cast(M))
-        .withColumn("template_cost", _per_unit(_d("mb_money_spent")))
-        .withColumn("search_cost", _per_unit(_d("op_money_spent") + _d("op_money_spent_cpc")))
-        .withColumn("profit", F.round(F.col("gross") - F.col("template_cost") - F.col("search_cost"), 2).cast(M))
-    )
+                      + _d("avg_logistics", M), 2).cast(M)
+    first = df.withColumns({
+        "selling_cost": selling,
+        "template_cost": _per_unit(_d("mb_money_spent")),
+        "search_cost": _per_unit(_d("op_money_spent") + _d("op_money_spent_cpc")),
+    })
+    gross = F.round(avg_price - _d("landed_cost", "decimal(18,4)") - F.col("selling_cost"), 2).cast(M)
+    second = first.withColumn("gross", gross)
+    profit_ = F.round(F.col("gross") - F.col("template_cost") - F.col("search_cost"), 2).cast(M)
+    return second.withColumn("profit", profit_)
 
 
 def with_attribution(df: DataFrame) -> DataFrame:
@@ -100,14 +102,14 @@ def with_attribution(df: DataFrame) -> DataFrame:
     def share(x: str) -> Column:
         return _ratio(F.col(x) * 100, units, 2, M)
 
-    return (
-        df.withColumn("template_units", (F.floor(_d("mb_orders")) + F.floor(_d("mb_models"))).cast("bigint"))
-        .withColumn("search_units", F.floor(_d("op_orders")).cast("bigint"))
-        .withColumn("organic_units", (units - F.col("template_units") - F.col("search_units")).cast("bigint"))
-        .withColumn("template_share", share("template_units"))
-        .withColumn("search_share", share("search_units"))
-        .withColumn("organic_share", share("organic_units"))
-    )
+    first = df.withColumns({
+        "template_units": (F.floor(_d("mb_orders")) + F.floor(_d("mb_models"))).cast("bigint"),
+        "search_units": F.floor(_d("op_orders")).cast("bigint"),
+    })
+    second = first.withColumn(
+        "organic_units", (units - F.col("template_units") - F.col("search_units")).cast("bigint"))
+    return second.withColumns({n: share(n.replace("_share", "_units"))
+                               for n in ("template_share", "search_share", "organic_share")})
 
 
 def with_totals(df: DataFrame) -> DataFrame:
@@ -118,20 +120,21 @@ def with_totals(df: DataFrame) -> DataFrame:
         return F.round(c * units, 2).cast(M)
 
     amount = _d("amount", M)
-    return (
-        df.withColumn("total_goods_cost", total(_d("landed_cost")))
-        .withColumn("total_selling_cost", total("selling_cost"))
-        .withColumn("total_template_cost", total("template_cost"))
-        .withColumn("total_search_cost", total("search_cost"))
-        .withColumn("total_profit", total("profit"))
-        .withColumn("payout", F.round(
-            amount - F.col("total_selling_cost") - F.col("total_template_cost") - F.col("total_search_cost"), 2
-        ).cast(M))
-        .withColumn("gross_margin", _ratio(F.col("gross"), _d("avg_price", M), 4, R))
-        .withColumn("net_margin", _ratio(F.col("total_profit"), amount, 4, R))
-        .withColumn("implied_stock", (F.coalesce(F.col("cover_4"), F.lit(0))
-                                      * F.coalesce(F.col("plan_velocity"), F.lit(0))).cast("bigint"))
-    )
+    first = df.withColumns({
+        "total_goods_cost": total(_d("landed_cost")),
+        "total_selling_cost": total("selling_cost"),
+        "total_template_cost": total("template_cost"),
+        "total_search_cost": total("search_cost"),
+        "total_profit": total("profit"),
+        "gross_margin": _ratio(F.col("gross"), _d("avg_price", M), 4, R),
+        "implied_stock": (F.coalesce(F.col("cover_4"), F.lit(0))
+                          * F.coalesce(F.col("plan_velocity"), F.lit(0))).cast("bigint"),
+    })
+    return first.withColumns({
+        "payout": F.round(amount - F.col("total_selling_cost") - F.col("total_template_cost")
+                          - F.col("total_search_cost"), 2).cast(M),
+        "net_margin": _ratio(F.col("total_profit"), amount, 4, R),
+    })
 
 
 def _facts(spark: SparkSession, folder: str, settings: ReportSettings, with_plan: bool):

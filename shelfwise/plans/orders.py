@@ -62,6 +62,22 @@ def order_facts(stored: DataFrame) -> DataFrame:
     )
 
 
+def facts_from_store(spark: SparkSession, store_path: str, first: str | None = None,
+                     last: str | None = None) -> DataFrame:
+    """Order facts read from the stored order table (see
+    ``shelfwise.streaming.loads.order_store``), which is already
+    de-duplicated and partitioned by ``order_day``: a day range prunes
+    partitions at the scan, so a report reads only the days it needs
+    instead of re-deduplicating every export. Pass the result to the
+    DataFrame-level jobs (``demand.summarize``, ``inventory.plan``, ...)."""
+    stored = spark.read.parquet(store_path)
+    if first is not None:
+        stored = stored.where(F.col("order_day") >= F.to_date(F.lit(first)))
+    if last is not None:
+        stored = stored.where(F.col("order_day") <= F.to_date(F.lit(last)))
+    return order_facts(stored.select(*FACT_COLUMNS))
+
+
 def load_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Order facts of the stored lines, de-duplicated from the exports."""
     return order_facts(stored_orders(read_table(spark, folder, ORDER_LINES), FACT_COLUMNS))

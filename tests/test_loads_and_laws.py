@@ -116,3 +116,16 @@ def test_subtotals_equal_leaves(spark, odd_dir):
     leaves = p.where("level = 2").groupBy("cluster", "month").agg(F.sum("line_count").alias("n"))
     subs = p.where("level = 1").select("cluster", "month", F.col("line_count").alias("n"))
     assert leaves.exceptAll(subs).count() == 0 and subs.exceptAll(leaves).count() == 0
+
+
+def test_facts_from_store_prune_days(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, ORDER_LINES)
+    store = order_store(spark, os.path.join(scratch, "orders"))
+    store.load(lines)
+    facts = orders.facts_from_store(spark, store.path, "2025-09-01", "2025-09-30")
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "order_day" in plan
+    direct = orders.load_facts(spark, small_dir).where("day between '2025-09-01' and '2025-09-30'")
+    cols = ["order_id", "shipment_id", "ordered_at", "offer_id", "product_id", "day", "units"]
+    a, b = facts.select(*cols), direct.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -1,8 +1,8 @@
 """Trailing calendar-window sums for one or many target dates.
 
-Lines are first reduced to one total per (key, day); the daily totals are
-then range-joined to the target dates (a parameter-sized broadcast table)
-and folded by conditional sums. The order table is scanned once whatever
+Lines are first reduced to one total per (key, day); each daily total is
+then expanded to the target dates whose widest window holds it (a filter of
+the parameter-sized target list, no join) and folded by conditional sums. The order table is scanned once whatever
 the number of target dates, and a hot product costs one row per day, not
 one row per line.
 """
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.broadcast import day_table
 
 
 
@@ -56,12 +55,12 @@ def trailing_sums(spark: SparkSession, daily: DataFrame, keys: Sequence[str],
             (F.col(day) <= t) & (F.col(day) >= F.date_sub(t, widest - 1))
         ).withColumn("target_date", t)
     else:
-        tt = day_table(spark, list(targets), "target_date")
-        joined = daily.join(
-            tt,
-            (F.col(day) <= F.col("target_date"))
-            & (F.col(day) >= F.date_sub(F.col("target_date"), widest - 1)),
-        )
+        # Each daily row is expanded to the target dates whose widest window
+        # holds it: a per-row filter of the (parameter-sized) target list,
+        # so no join and no pair of rows is ever compared.
+        tlist = F.array(*[F.to_date(F.lit(t)) for t in sorted(targets)])
+        mine = F.filter(tlist, lambda t: (t >= F.col(day)) & (t <= F.date_add(F.col(day), widest - 1)))
+        joined = daily.withColumn("target_date", F.explode(mine))
     age = F.datediff(F.col("target_date"), F.col(day))
     aggs: list[Column] = [
         F.coalesce(F.sum(F.when(age < w, F.col(value))), F.lit(0)).cast("bigint").alias(f"sum_{w}")

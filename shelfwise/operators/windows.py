@@ -2,9 +2,9 @@
 
 Lines are first reduced to one total per (key, day); each daily total is
 then expanded to the target dates whose widest window holds it (a filter of
-the parameter-sized target list, no join) and folded by conditional sums. The order table is scanned once whatever
-the number of target dates, and a hot product costs one row per day, not
-one row per line.
+the parameter-sized target list, no join) and folded by conditional sums.
+The order table is scanned once whatever the number of target dates, and a
+hot product costs one row per day, not one row per line.
 """
 
 from __future__ import annotations

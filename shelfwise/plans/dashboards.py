@@ -45,3 +45,33 @@ def amount_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
 
 def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return amount_quantiles(load_facts(spark, folder))
+
+
+# Order statuses as the order export writes them (Chinese labels) and the
+# names used for the status columns.
+STATUSES = {
+    "delivered": "已送达",
+    "in_transit": "运输中",
+    "awaiting": "等待发货",
+    "cancelled": "已取消",
+    "returned": "已退回",
+}
+
+
+def status_mix(facts: DataFrame) -> DataFrame:
+    """Lines per status and the return rate per (product, month).
+
+    return_rate = returned / (delivered + returned), 0 when neither; a line
+    counts under its trimmed status, unknown or null statuses only in
+    ``lines``. One conditional aggregate, partially combined per task.
+    """
+    status = F.trim("status")
+    counts = [F.count_if(status == label).cast("bigint").alias(name) for name, label in STATUSES.items()]
+    agg = facts.groupBy("product_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), *counts)
+    settled = F.col("delivered") + F.col("returned")
+    return agg.withColumn("return_rate", numbers.safe_ratio(F.col("returned").cast("double"), settled))
+
+
+def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return status_mix(load_facts(spark, folder))

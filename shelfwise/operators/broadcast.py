@@ -16,16 +16,25 @@ outgrows the threshold.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def day_table(spark: SparkSession, days: list[str], name: str = "day") -> DataFrame:
-    """A small table of calendar days from a parameter list (bounded by it)."""
-    rows = [(d,) for d in days]
-    return F.broadcast(
-        spark.createDataFrame(rows, f"{name} string").select(F.to_date(name).alias(name))
-    )
+    """A small table of calendar days from a parameter list (bounded by it).
+
+    A run of consecutive days is generated on the executors from its first
+    day; any other list is sent as literal rows.
+    """
+    parsed = sorted(dt.date.fromisoformat(d) for d in set(days))
+    if parsed and (parsed[-1] - parsed[0]).days == len(parsed) - 1:
+        table = spark.range(len(parsed)).select(
+            F.date_add(F.lit(parsed[0]), F.col("id").cast("int")).alias(name))
+    else:
+        table = spark.createDataFrame([(d,) for d in parsed], f"{name} date")
+    return F.broadcast(table)
 
 
 def calendar_days(df: DataFrame, column: str) -> DataFrame:

@@ -105,6 +105,26 @@ def adaptive_velocity(windows: Sequence[int], k: int = 3, truncate: bool = True)
     return F.when(total > 0, acc).otherwise(zero)
 
 
+def with_adaptive_velocity(df: DataFrame, windows: Sequence[int], k: int = 3, name: str = "velocity",
+                           truncate: bool = True) -> DataFrame:
+    """``adaptive_velocity`` as two projections: the sorted top rates are
+    computed once per row and the terms read them, instead of repeating
+    the sort inside every term."""
+    top = df.withColumn("__top", top_rates(windows, k))
+    parts = [F.element_at(F.col("__top"), i) for i in range(1, min(k, len(windows)) + 1)]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    terms = [p * p / total for p in parts]
+    if truncate:
+        terms = [F.floor(t).cast("bigint") for t in terms]
+    acc = terms[0]
+    for t in terms[1:]:
+        acc = acc + t
+    zero = F.lit(0).cast("bigint") if truncate else F.lit(0.0)
+    return top.withColumn(name, F.when(total > 0, acc).otherwise(zero)).drop("__top")
+
+
 def fixed_weight_velocity(windows: Sequence[int], weights: Sequence[float]) -> Column:
     """Sum of weight * sum_w / w; weights are not normalised."""
     acc = None

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import keys, numbers
 from shelfwise.operators.windows import (
     adaptive_velocity,
+    with_adaptive_velocity,
     daily_totals,
     fixed_weight_velocity,
     top_rates,
@@ -55,7 +56,7 @@ def summarize(spark: SparkSession, facts: DataFrame, targets: Sequence[str] | Da
         spark, daily, list(group), targets, settings.windows,
         peak_days=settings.peak_days if with_peak else None,
     )
-    out = sums.withColumn("velocity", adaptive_velocity(settings.windows, settings.top_k))
+    out = with_adaptive_velocity(sums, settings.windows, settings.top_k)
     cols = ["target_date", *group] + [f"sum_{w}" for w in settings.windows] + ["velocity"]
     if with_peak:
         cols.append(f"peak_{settings.peak_days}")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ranking import positions_within
+
 
 def even_bucket(rank0: Column, n: Column, d: Column) -> Column:
     """0-based bucket of the row at 0-based ``rank0`` when n rows are cut
@@ -23,14 +25,10 @@ def fill_report_days(rows: DataFrame, report: str = "report_id", position: str =
     """Give each row of an undated report a day, splitting the report's rows
     in position order evenly over its requested day range.
 
-    The window is per report, so one report's rows are ranked in one task;
-    Spark's window operator spills, so a very large report is slow, not
-    fatal.
+    Positions within a report come from ``positions_within``, so even a
+    report holding most of the rows is ranked across many tasks.
     """
-    w = Window.partitionBy(report).orderBy(position)
-    n = F.count(F.lit(1)).over(Window.partitionBy(report))
+    ranked = positions_within(rows, report, [position])
     d = F.datediff(F.col(date_to), F.col(date_from)) + 1
-    rank0 = F.row_number().over(w) - 1
-    return rows.withColumn(
-        out, F.date_add(F.col(date_from), even_bucket(rank0, n, d))
-    )
+    bucket = even_bucket(F.col("rank0"), F.col("group_size"), d)
+    return ranked.withColumn(out, F.date_add(F.col(date_from), bucket)).drop("rank0", "group_size")

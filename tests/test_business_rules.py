@@ -159,3 +159,15 @@ def test_display_order_puts_subtotals_after_groups(spark):
     assert got == [(2, "", "a"), (1, "", None), (2, "Б", "a"), (2, "Б", "b"), (1, "Б", None), (0, None, None)]
     got = [(r["level"], r["cluster"], r["status"]) for r in pivot.measure_order(p).orderBy("position").collect()]
     assert got == [(2, "", "a"), (1, "", None), (2, "Б", "a"), (2, "Б", "b"), (1, "Б", None), (0, None, None)]
+
+
+def test_positions_within_a_hot_group(spark):
+    from shelfwise.operators.ranking import positions_within
+    # one group holds most rows; positions must be exact and consecutive
+    rows = [("hot", p) for p in range(1, 501)] + [("cold", p * 10) for p in range(1, 6)]
+    df = spark.createDataFrame(rows, "g string, pos long")
+    out = positions_within(df, "g", ["pos"], partitions=7).collect()
+    hot = sorted((r["pos"], r["rank0"], r["group_size"]) for r in out if r["g"] == "hot")
+    assert hot == [(p, p - 1, 500) for p in range(1, 501)]
+    cold = sorted((r["pos"], r["rank0"]) for r in out if r["g"] == "cold")
+    assert cold == [(p * 10, p - 1) for p in range(1, 6)]

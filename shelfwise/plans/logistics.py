@@ -191,8 +191,10 @@ def priced_lines(lines: DataFrame, products: DataFrame, stored_accruals: DataFra
     return df.withColumn("fee", fee).withColumn("source", source)
 
 
-def _inputs(spark: SparkSession, folder: str, first: str, last: str, settings: ReportSettings):
-    lines = live_lines(load_facts(spark, folder), first, last, settings.cancelled_status)
+def _inputs(spark: SparkSession, folder: str, first: str, last: str, settings: ReportSettings,
+            facts: DataFrame | None = None):
+    facts = load_facts(spark, folder) if facts is None else facts
+    lines = live_lines(facts, first, last, settings.cancelled_status)
     products = read_table(spark, folder, PRODUCTS)
     rules = read_table(spark, folder, TARIFF_RULES)
     hours = sheet_hours(read_table(spark, folder, DELIVERY_HOURS), settings.hours_zone)
@@ -207,8 +209,8 @@ def tariff_estimate(spark: SparkSession, folder: str, settings: ReportSettings =
 
 
 def fee_lines(spark: SparkSession, folder: str, first: str, last: str,
-              settings: ReportSettings = DEFAULT) -> DataFrame:
-    lines, products, rules, hours = _inputs(spark, folder, first, last, settings)
+              settings: ReportSettings = DEFAULT, facts: DataFrame | None = None) -> DataFrame:
+    lines, products, rules, hours = _inputs(spark, folder, first, last, settings, facts)
     return priced_lines(lines, products, load_accruals(spark, folder), rules,
                         hour_multipliers(hours, rules, settings), settings)
 
@@ -266,8 +268,10 @@ def daily_costs(priced: DataFrame) -> DataFrame:
 
 
 def daily_logistics(spark: SparkSession, folder: str, first: str, last: str,
-                    settings: ReportSettings = DEFAULT) -> DataFrame:
-    return daily_costs(fee_lines(spark, folder, first, last, settings))
+                    settings: ReportSettings = DEFAULT, facts: DataFrame | None = None) -> DataFrame:
+    """Daily delivery cost; pass ``facts`` to share one order scan with
+    other parts of a report."""
+    return daily_costs(fee_lines(spark, folder, first, last, settings, facts))
 
 
 def daily_logistics_cost(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:

@@ -140,13 +140,14 @@ def with_totals(df: DataFrame) -> DataFrame:
 def _facts(spark: SparkSession, folder: str, settings: ReportSettings, with_plan: bool):
     days = settings.report_days
     products = read_table(spark, folder, PRODUCTS)
-    daily = logistics.daily_logistics(spark, folder, days[0], days[-1], settings)
+    facts = load_facts(spark, folder)
+    daily = logistics.daily_logistics(spark, folder, days[0], days[-1], settings, facts)
     rollup = ads.ad_rollup(ads.load_search_ads(spark, folder), ads.load_template_ads(spark, folder),
                            days[0], days[-1], settings)
     plan = None
     if with_plan:
         plan = inventory.plan(
-            spark, load_facts(spark, folder), products, read_table(spark, folder, STOCK_SNAPSHOTS),
+            spark, facts, products, read_table(spark, folder, STOCK_SNAPSHOTS),
             read_table(spark, folder, OWN_STOCK), days, settings,
         )
     return profit_inputs(spark, products, daily, rollup, plan, days)
@@ -196,11 +197,12 @@ def profit_report(spark: SparkSession, products: DataFrame, daily: DataFrame, ro
 def daily_profit_report(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     days = settings.report_days
     products = read_table(spark, folder, PRODUCTS)
-    daily = logistics.daily_logistics(spark, folder, days[0], days[-1], settings)
+    facts = load_facts(spark, folder)
+    daily = logistics.daily_logistics(spark, folder, days[0], days[-1], settings, facts)
     rollup = ads.ad_rollup(ads.load_search_ads(spark, folder), ads.load_template_ads(spark, folder),
                            days[0], days[-1], settings)
     plan = inventory.plan(
-        spark, load_facts(spark, folder), products, read_table(spark, folder, STOCK_SNAPSHOTS),
+        spark, facts, products, read_table(spark, folder, STOCK_SNAPSHOTS),
         read_table(spark, folder, OWN_STOCK), days, settings,
     )
     return profit_report(spark, products, daily, rollup, plan, days)

@@ -122,16 +122,24 @@ def order_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_lines_of_batch(order_lines: DataFrame, batch_id=None) -> DataFrame:
     """Lines of one batch (the newest by default) whose key no earlier batch
-    holds, one per key from its smallest row_no."""
+    holds, one per key from its smallest row_no.
+
+    A stored key can only match if its order time text is the same, so the
+    earlier lines are first cut to the order days that occur in the batch
+    (unreadable times share one bucket): a broadcast of calendar days that
+    keeps the anti join to the history of those days.
+    """
     if batch_id is None:
         target = order_lines.agg(F.max("batch_id").alias("__b"))
     else:
         target = order_lines.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("__b"))
     target = F.broadcast(target)
+    day_text = F.coalesce(F.to_date(dates.wall_clock("ordered_at")).cast("string"), F.lit("?"))
     batch = order_lines.join(target, F.col("batch_id") == F.col("__b")).drop("__b")
-    earlier = order_lines.join(target, F.col("batch_id") < F.col("__b")).select(
-        *[c.alias(f"k{i}") for i, c in enumerate(keys.exact_key(*ORDER_KEY))]
-    )
+    days = F.broadcast(batch.select(day_text.alias("__d")).distinct())
+    earlier = (order_lines.join(target, F.col("batch_id") < F.col("__b"))
+               .join(days, day_text == F.col("__d"), "left_semi")
+               .select(*[c.alias(f"k{i}") for i, c in enumerate(keys.exact_key(*ORDER_KEY))]))
     firsts = first_per_key(batch, ORDER_KEY, ["row_no"])
     probe = firsts.select("*", *[c.alias(f"p{i}") for i, c in enumerate(keys.exact_key(*ORDER_KEY))])
     cond = [F.col(f"p{i}") == F.col(f"k{i}") for i in range(len(ORDER_KEY))]

@@ -70,10 +70,10 @@ def profile(spark: SparkSession, folder: str, separators: Sequence[str] = SEPARA
     pattern = F.when(F.col("sep") == "|", "\\|").otherwise(F.col("sep"))
     counts = F.transform("lines", lambda line: F.size(F.split(_unquoted(line), pattern, -1)))
     df = df.withColumn("counts", counts)
-    typical = F.element_at(F.sort_array("counts"), (F.size("counts") / 2).cast("int") + 1)
+    typical = F.try_element_at(F.sort_array("counts"), (F.size("counts") / 2).cast("int") + 1)
     header_at = F.array_position("counts", typical) - 1
     return df.select("path", "sep", header_at.cast("int").alias("header_at"),
-                     F.element_at("lines", header_at.cast("int") + 1).alias("header"),
+                     F.try_element_at("lines", header_at.cast("int") + 1).alias("header"),
                      F.slice("lines", 1, header_at.cast("int") + 1).alias("head"))
 
 
@@ -135,7 +135,9 @@ def ingest(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> tuple[D
     dialects = profile(spark, folder, encoding=encoding).collect()
     groups: dict[tuple, list] = {}
     for d in dialects:
-        key = (d["sep"], tuple(_columns(d["header"] or "", d["sep"])))
+        if not d["header"]:
+            continue
+        key = (d["sep"], tuple(_columns(d["header"], d["sep"])))
         groups.setdefault(key, []).append(d)
     parts = []
     for (sep, cols), files in groups.items():

@@ -39,7 +39,7 @@ def cell_text(cell: Column, join_sep: str | None = None) -> Column:
     """Text of a cell: scalar, object or list (first item, or all joined)."""
     items = F.try_variant_get(cell, "$", "array<variant>")
     texts = F.transform(items, _scalar_text)
-    listed = F.array_join(texts, join_sep) if join_sep is not None else F.element_at(texts, 1)
+    listed = F.array_join(texts, join_sep) if join_sep is not None else F.try_element_at(texts, F.lit(1))
     return F.when(items.isNotNull(), listed).otherwise(_scalar_text(cell))
 
 
@@ -62,3 +62,13 @@ def records_to_table(records: DataFrame, field_schema: DataFrame, keep_record_id
     cols = [cell_value(F.col("fields")[f["field_id"]], int(f["field_type"]), zone, join_sep).alias(f["field_name"])
             for f in fields]
     return records.select(*(["record_id"] if keep_record_id else []), *cols)
+
+
+def records_on_days(table: DataFrame, day_field: str, days: list[str],
+                    condition: Column | str | None = None) -> DataFrame:
+    """Sheet rows whose local day (a date field) is any of ``days`` and that
+    meet an extra condition; the union of per-day reads as one filter."""
+    keep = F.col(day_field).isin([F.to_date(F.lit(d)) for d in days])
+    if condition is not None:
+        keep = keep & (F.expr(condition) if isinstance(condition, str) else condition)
+    return table.where(keep)

@@ -56,7 +56,8 @@ def profile(spark: SparkSession, folder: str, separators: Sequence[str] = SEPARA
     more)."""
     files = spark.read.format("binaryFile").load(folder)
     text = F.regexp_replace(F.decode(F.substring("content", 1, 65536), encoding), "^\ufeff", "")
-    lines = F.slice(F.split(F.regexp_replace(text, "\r\n", "\n"), "\n"), 1, HEAD_LINES)
+    all_lines = F.filter(F.split(F.regexp_replace(text, "\r\n", "\n"), "\n"), lambda line: line != "")
+    lines = F.slice(all_lines, 1, HEAD_LINES)
     df = files.select("path", lines.alias("lines"))
     scored = []
     for sep in separators:
@@ -145,6 +146,8 @@ def ingest(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> tuple[D
         head = spark.createDataFrame(head_rows, "h_path string, h_line string").select(
             _file_key(F.col("h_path")).alias("h_file"), "h_line")
         parts.append(read_group(spark, [f["path"] for f in files], sep, list(cols), head))
+    if not parts:
+        raise ValueError(f"no readable delimited files under {folder}")
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p, allowMissingColumns=True)

@@ -38,3 +38,22 @@ def test_search_envelopes(spark, scratch):
     df = search_download_rows(read_payloads(spark, scratch), F.lit(dt.date(2025, 9, 1)), F.lit(5).cast("bigint"))
     got = {r["sku"]: (r["day"], r["fetch_id"], r["money_spent"], r["money_spent_cpc"]) for r in df.collect()}
     assert got == {"100": (dt.date(2025, 9, 1), 5, "5,00", None), "101": (dt.date(2025, 9, 1), 5, None, "2,00")}
+
+
+def test_stock_and_dimension_payloads(spark, scratch):
+    from decimal import Decimal
+
+    from shelfwise.sources.api_payloads import dimension_rows, stock_rows
+    stock_dir, dims_dir = os.path.join(scratch, "stock"), os.path.join(scratch, "dims")
+    os.makedirs(stock_dir)
+    os.makedirs(dims_dir)
+    dump(stock_dir, "s.json", {"result": {"rows": [
+        {"sku": 100, "warehouse_name": "ВОСОПА ХАБ", "item_code": "AB1", "free_to_sell_amount": 5, "promised_amount": 2},
+        {"sku": 101, "warehouse_name": "x", "item_code": "AB2"}]}})
+    dump(dims_dir, "d.json", {"result": [{"offer_id": "AB1", "sku": 100, "depth": 1090, "width": 100, "height": 10},
+                                         {"offer_id": "AB2", "sku": 101, "depth": 300}]})
+    s = stock_rows(read_payloads(spark, stock_dir), F.lit(dt.date(2025, 9, 27)))
+    assert sorted((r["sku"], r["free_to_sell"], r["promised"], r["reserved"]) for r in s.collect()) == [
+        (100, 5, 2, 0), (101, 0, 0, 0)]
+    d = {r["offer_id"]: r["litres"] for r in dimension_rows(read_payloads(spark, dims_dir)).collect()}
+    assert d == {"AB1": Decimal("1.09"), "AB2": Decimal("0.00")}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import dates, keys, numbers
 from shelfwise.operators.dedup import first_per_key
 from shelfwise.settings import DEFAULT, ReportSettings, day_range
+from shelfwise.sinks.store import InsertIfAbsentStore
 from shelfwise.sources.tables import ACCRUAL_LINES, read_table
 
 ACCRUAL_KEY = ["accrual_date", "charge_type", "shipment_id", "product_id", "item_name", "total"]
@@ -38,6 +39,16 @@ def accrual_export_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_accruals(spark, folder)
 
 
+def accrual_store(spark: SparkSession, path: str) -> InsertIfAbsentStore:
+    """The stored ledger, loaded batch by batch (insert-if-absent, per-batch
+    counts in its progress table), partitioned by charge day — a function of
+    the charge date, which is part of the key."""
+    return InsertIfAbsentStore(
+        spark, path, ACCRUAL_KEY, ["batch_id", "row_no"], "accrual_day",
+        lambda df: dates.iso_or_dotted_day(F.col("accrual_date")),
+    )
+
+
 def delivery_charges(stored: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Stored charges of the delivery-to-buyer type (exact text)."""
     return stored.where(F.col("charge_type") == F.lit(settings.delivery_charge_type))

@@ -168,6 +168,18 @@ def business_day(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, rejects
 
 
+def quarantine(rejects: DataFrame, path: str) -> int:
+    """Append rejected lines (with their reason) to a quarantine table and
+    return how many were rejected."""
+    kept = rejects.persist()
+    try:
+        n = kept.count()
+        kept.write.mode("append").parquet(path)
+    finally:
+        kept.unpersist()
+    return n
+
+
 def order_business_day(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = business_day(order_export_load(spark, folder))
     return out.select(*ORDER_KEY, "ordered_ts", "day", "valid")

@@ -129,3 +129,24 @@ def test_facts_from_store_prune_days(spark, small_dir, scratch):
     cols = ["order_id", "shipment_id", "ordered_at", "offer_id", "product_id", "day", "units"]
     a, b = facts.select(*cols), direct.select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ledger_batches_equal_one_shot_load(spark, small_dir, scratch):
+    from shelfwise.plans import ledger
+    lines = read_table(spark, small_dir, "accrual_lines")
+    store = ledger.accrual_store(spark, os.path.join(scratch, "ledger"))
+    store.load_batches(lines)
+    cols = ledger.ACCRUAL_COLUMNS
+    stored = store.table().select(*cols)
+    once = ledger.accrual_export_load(spark, small_dir).select(*cols)
+    assert stored.exceptAll(once).count() == 0 and once.exceptAll(stored).count() == 0
+    assert all(c["inserted"] == 0 for c in [store.load(lines.where(F.col("batch_id") == 500000))])
+
+
+def test_quarantine_counts_rejects(spark, small_dir, scratch):
+    stored = orders.order_export_load(spark, small_dir)
+    _, rejects = orders.business_day(stored)
+    n = orders.quarantine(rejects, os.path.join(scratch, "rejects"))
+    assert n == orders.with_order_day(stored).where(F.col("day").isNull()).count()
+    back = spark.read.parquet(os.path.join(scratch, "rejects"))
+    assert back.count() == n and set(r["reason"] for r in back.collect()) <= {"null", "blank", "malformed", "impossible date"}

@@ -24,7 +24,7 @@ def table_path(folder: str, name: str) -> str:
     return path if os.path.exists(path) or "://" in folder else os.path.join(folder, name)
 
 
-_READ_CACHE: dict[tuple[int, str], DataFrame] = {}
+_READ_CACHE: dict[tuple[str, str], DataFrame] = {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     files are listed and its footer read once while the plan is built.
     """
     path = table_path(folder, name)
-    key = (id(spark._jsparkSession), path)
+    key = (spark.sparkContext.applicationId, path)
     df = _READ_CACHE.get(key)
     if df is None:
         df = spark.read.parquet(path)

@@ -53,6 +53,7 @@ def locale_clean(c) -> Column:
 
 
 def locale_is_empty(c) -> Column:
+    """True for the texts the exports write for no value."""
     return unicode_trim(c).isin(EMPTY_TOKENS)
 
 
@@ -85,6 +86,7 @@ def first_token_decimal(c, dtype: str = MONEY) -> Column:
 
 
 def first_token_number(c) -> Column:
+    """The first-token reading as a double."""
     return first_token_decimal(c).cast("double")
 
 
@@ -101,6 +103,7 @@ def prefix_number(c) -> Column:
 
 
 def is_blank(c) -> Column:
+    """Null or only white space."""
     return _col(c).isNull() | (unicode_trim(c) == "")
 
 

@@ -78,6 +78,7 @@ def trailing_sums(spark: SparkSession, daily: DataFrame, keys: Sequence[str],
 
 
 def window_rates(windows: Sequence[int]) -> Column:
+    """The rates sum_w / w of every window, in window order."""
     return F.array(*[F.col(f"sum_{w}") / F.lit(float(w)) for w in windows])
 
 

@@ -70,14 +70,17 @@ def template_ads(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def load_template_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored template-ad table built from the report rows (exact decimals)."""
     return template_ads(read_table(spark, folder, TEMPLATE_AD_ROWS), read_table(spark, folder, AD_CAMPAIGNS))
 
 
 def template_ad_report_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Template-ad reports flattened, dated and upserted per (campaign, day, sku)."""
     return _as_double(load_template_ads(spark, folder), TEMPLATE_METRICS)
 
 
 def even_date_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Days given to the rows of undated reports by the even split."""
     rows = read_table(spark, folder, TEMPLATE_AD_ROWS)
     return undated_report_days(rows).select("report_id", "position", "day")
 
@@ -100,6 +103,7 @@ def exclude_values(df: DataFrame, field: str, excluded: Sequence[str],
 
 def template_ads_excluding_campaigns(spark: SparkSession, folder: str,
                                      settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Template-ad rows without the blocked campaigns."""
     rows = read_table(spark, folder, TEMPLATE_AD_ROWS)
     return exclude_values(rows, "campaign_id", settings.blocked_campaigns).select(
         "report_id", "position", "campaign_id", "sku", "money_spent"
@@ -118,6 +122,7 @@ def rows_for_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
 
 def ad_rows_for_days(spark: SparkSession, folder: str,
                      days: Sequence[str] = ("2025-09-01", "2025-09-02")) -> DataFrame:
+    """Template-ad rows of the chosen days, whatever spelling their date has."""
     rows = read_table(spark, folder, TEMPLATE_AD_ROWS)
     return rows_for_days(rows, days).select("report_id", "position", "campaign_id", "sku", "day")
 
@@ -139,6 +144,7 @@ def campaigns_with_states(campaigns: DataFrame, states: Sequence[str],
 def campaigns_by_state(spark: SparkSession, folder: str,
                        states: Sequence[str] = ("CAMPAIGN_STATE_RUNNING", "CAMPAIGN_STATE_STOPPED"),
                        ids: Sequence[int] = ()) -> DataFrame:
+    """Campaigns on the state allow-list (and id list when given)."""
     return campaigns_with_states(read_table(spark, folder, AD_CAMPAIGNS), states, ids).select(
         "campaign_id", "title", "state", "placement"
     )
@@ -156,6 +162,7 @@ def flatten_lists(df: DataFrame, sep: str = ", ") -> DataFrame:
 
 
 def flatten_for_display(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign records with their placement list as one text."""
     flat = flatten_lists(read_table(spark, folder, AD_CAMPAIGNS))
     return flat.select("campaign_id", "title", "state", F.col("placement").alias("placement_text"), "budget")
 
@@ -182,6 +189,7 @@ def campaign_efficiency(template: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def campaign_spend_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, revenue, orders, click rate and return on ad spend per campaign."""
     return campaign_efficiency(load_template_ads(spark, folder), read_table(spark, folder, AD_CAMPAIGNS))
 
 
@@ -199,14 +207,17 @@ def search_ads(rows: DataFrame) -> DataFrame:
 
 
 def load_search_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored search-ad table built from the downloads (exact decimals)."""
     return search_ads(read_table(spark, folder, SEARCH_AD_ROWS))
 
 
 def search_ad_report_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Search-ad downloads upserted per (day, sku), newest download winning."""
     return _as_double(load_search_ads(spark, folder), SEARCH_METRICS)
 
 
 def guarded_spend_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend over revenue per stored search-ad row, 0 where undefined."""
     s = load_search_ads(spark, folder)
     return s.select("day", "sku", numbers.guarded_divide("money_spent", "orders_money").alias("ratio"))
 
@@ -227,6 +238,7 @@ def backfill_gaps(spark: SparkSession, stored: DataFrame, raw: DataFrame, first:
 
 def ad_backfill_gap_report(spark: SparkSession, folder: str, first: str = "2025-03-01",
                            last: str = "2025-09-30") -> DataFrame:
+    """Stored rows and downloads per day of a range, flagging empty days."""
     raw = read_table(spark, folder, SEARCH_AD_ROWS)
     return backfill_gaps(spark, search_ads(raw), raw, first, last)
 
@@ -269,6 +281,7 @@ def ad_rollup(search: DataFrame, template: DataFrame, first: str, last: str,
 
 
 def ad_daily_rollup(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Search and template ad totals per day and product, side by side."""
     r = ad_rollup(load_search_ads(spark, folder), load_template_ads(spark, folder),
                   settings.ad_first, settings.ad_last, settings)
     return _as_double(r, ROLLUP_COLUMNS)

@@ -22,6 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_per_day(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Approximate distinct orders and products per order day."""
     return facts.groupBy("day").agg(
         F.approx_count_distinct("order_id", rsd).cast("bigint").alias("orders_approx"),
         F.approx_count_distinct("product_id", rsd).cast("bigint").alias("products_approx"),
@@ -29,6 +30,7 @@ def distinct_per_day(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
 
 
 def daily_distinct_orders_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct orders and products per order day."""
     return distinct_per_day(load_facts(spark, folder))
 
 
@@ -44,6 +46,7 @@ def amount_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
 
 
 def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of line amounts per product."""
     return amount_quantiles(load_facts(spark, folder))
 
 
@@ -74,4 +77,5 @@ def status_mix(facts: DataFrame) -> DataFrame:
 
 
 def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per status and the return rate per product and month."""
     return status_mix(load_facts(spark, folder))

@@ -64,12 +64,14 @@ def summarize(spark: SparkSession, facts: DataFrame, targets: Sequence[str] | Da
 
 
 def demand_summary(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Window sums, velocity and 28-day peak per product at the target date."""
     return summarize(spark, load_facts(spark, folder), [settings.target_date], settings=settings)
 
 
 def trailing_windows_many_dates(spark: SparkSession, folder: str, first: str = "2025-09-01",
                                 last: str = "2025-09-30",
                                 settings: ReportSettings = DEFAULT) -> DataFrame:
+    """The demand summary for every day of a range, from one order scan."""
     return summarize(spark, load_facts(spark, folder), day_range(first, last), settings=settings)
 
 
@@ -83,6 +85,7 @@ def cluster_demand(spark: SparkSession, facts: DataFrame, targets: Sequence[str]
 
 def cluster_demand_summary(spark: SparkSession, folder: str,
                            settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Window sums and velocity per product and delivery cluster."""
     return cluster_demand(spark, load_facts(spark, folder), [settings.target_date], settings)
 
 
@@ -125,11 +128,13 @@ def _target_sums(spark, folder, settings) -> DataFrame:
 
 def fixed_weight(spark: SparkSession, folder: str, weights: Sequence[float] = FIXED_WEIGHTS,
                  settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Fixed-weight velocity per product."""
     s = _target_sums(spark, folder, settings)
     return s.select("product_id", fixed_weight_velocity(settings.windows, weights).alias("velocity"))
 
 
 def adaptive(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Adaptive velocity per product, with and without truncated terms."""
     s = _target_sums(spark, folder, settings)
     return s.select(
         "product_id",
@@ -139,6 +144,7 @@ def adaptive(spark: SparkSession, folder: str, settings: ReportSettings = DEFAUL
 
 
 def top_window_rates(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """The highest window rates per product, descending."""
     s = _target_sums(spark, folder, settings)
     return s.select("product_id", top_rates(settings.windows, settings.top_k).alias("top_rates"))
 
@@ -166,4 +172,5 @@ def daily_summary(facts: DataFrame, first: str, last: str) -> DataFrame:
 
 def daily_order_summary(spark: SparkSession, folder: str, first: str = "2025-09-01",
                         last: str = "2025-09-15") -> DataFrame:
+    """Units, price sum and plain mean price per order day and product."""
     return daily_summary(load_facts(spark, folder), first, last)

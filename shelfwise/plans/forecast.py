@@ -72,6 +72,7 @@ def median_forecast(spark: SparkSession, facts: DataFrame, train_end: str, horiz
 
 def demand_forecast(spark: SparkSession, folder: str, train_end: str = "2025-08-31",
                     horizon: int = 30) -> DataFrame:
+    """Daily demand forecast per product for the days after the training end."""
     return median_forecast(spark, load_facts(spark, folder), train_end, horizon)
 
 
@@ -98,6 +99,7 @@ def spend_response(facts: DataFrame, search: DataFrame, template: DataFrame,
 
 
 def ad_spend_sales_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Organic units per day and units per rouble of ad spend per product."""
     return spend_response(load_facts(spark, folder), ads.load_search_ads(spark, folder),
                           ads.load_template_ads(spark, folder))
 
@@ -127,6 +129,7 @@ def replenishment_schedule(spark: SparkSession, facts: DataFrame, products: Data
 
 def replenishment_schedule_simulation(spark: SparkSession, folder: str,
                                       settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Day-by-day stock and transfer orders per product and cluster."""
     return replenishment_schedule(
         spark, load_facts(spark, folder), read_table(spark, folder, PRODUCTS),
         read_table(spark, folder, STOCK_SNAPSHOTS), read_table(spark, folder, CLUSTER_TREE),

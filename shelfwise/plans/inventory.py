@@ -63,6 +63,7 @@ def cluster_lookup(cluster_tree: DataFrame) -> DataFrame:
 
 
 def cluster_lookup_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse-to-cluster lookup on normalised names."""
     return cluster_lookup(read_table(spark, folder, CLUSTER_TREE))
 
 
@@ -94,6 +95,7 @@ def warehouse_stock(stock_snapshots: DataFrame, cluster_tree: DataFrame) -> Data
 
 
 def warehouse_stock_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Marketplace stock per snapshot, sku and warehouse, tagged with its cluster."""
     return warehouse_stock(read_table(spark, folder, STOCK_SNAPSHOTS),
                            read_table(spark, folder, CLUSTER_TREE))
 
@@ -111,6 +113,7 @@ def fbo_totals(wh_stock: DataFrame, as_of: str) -> DataFrame:
 
 
 def fbo_stock_totals(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Marketplace stock per sku and cluster at the latest snapshot, with sku totals."""
     return fbo_totals(warehouse_stock_load(spark, folder), settings.target_date)
 
 
@@ -126,6 +129,7 @@ def fbo_by_snapshot(stock_snapshots: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ own stock
 
 def own_rows(own_stock: DataFrame) -> DataFrame:
+    """Own-stock rows with product ids from barcodes and units null as 0."""
     return own_stock.select(
         "snapshot_date", "tier", F.trim("channel").alias("channel"),
         keys.barcode_product("barcode").alias("product_id"),
@@ -154,6 +158,7 @@ def own_by_snapshot(own_stock: DataFrame, settings: ReportSettings = DEFAULT) ->
 
 
 def own_stock_tiers(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Own stock per product and tier at the latest snapshot."""
     r = latest_on_or_before(own_rows(read_table(spark, folder, OWN_STOCK)), settings.target_date)
     return r.where(F.col("tier").isin("overseas", "local", "purchased", "transit")).groupBy(
         "product_id", "tier"
@@ -161,6 +166,7 @@ def own_stock_tiers(spark: SparkSession, folder: str, settings: ReportSettings =
 
 
 def transit_by_channel(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """In-transit units per product split by channel."""
     r = latest_on_or_before(own_rows(read_table(spark, folder, OWN_STOCK)), settings.target_date)
     ch = settings.channel_names
     names = {v: k for k, v in ch.items()}
@@ -275,30 +281,36 @@ def _plan_inputs(spark: SparkSession, folder: str):
 
 
 def purchase_plan(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """The purchase plan for every product and report day."""
     return plan(spark, *_plan_inputs(spark, folder), settings.report_days, settings).select(*PLAN_COLUMNS)
 
 
 def plan_at_target(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """The purchase plan at the target date only."""
     return plan(spark, *_plan_inputs(spark, folder), [settings.target_date], settings)
 
 
 def days_of_cover(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Velocity and cumulative days of cover per product."""
     return plan_at_target(spark, folder, settings).select(
         "product_id", "velocity", *[f"cover_{i}" for i in range(1, 9)]
     )
 
 
 def promotable_surplus(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Units beyond the safety cover per product."""
     return plan_at_target(spark, folder, settings).select("product_id", "promotable")
 
 
 def purchase_quantity(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Units to buy today per product, with its three parts."""
     return plan_at_target(spark, folder, settings).select(
         "product_id", "overseas_buffer", "cover_gap", "transit_buffer", "purchase"
     )
 
 
 def cover_after_purchase(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Days of cover once the purchase arrives, per product."""
     return plan_at_target(spark, folder, settings).select("product_id", "cover_after")
 
 
@@ -316,10 +328,12 @@ def stock_value(spark: SparkSession, folder: str, settings: ReportSettings = DEF
 # ------------------------------------------------------------ clusters
 
 def cluster_names(cluster_tree: DataFrame) -> DataFrame:
+    """Cluster names with their safety days."""
     return cluster_tree.select(F.col("name").alias("cluster"), "safety_days")
 
 
 def report_spine(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Every product x report day x cluster."""
     products = read_table(spark, folder, PRODUCTS).select("product_id", "offer_id")
     clusters = cluster_names(read_table(spark, folder, CLUSTER_TREE)).select("cluster")
     return (
@@ -368,6 +382,7 @@ def cluster_plan(spark: SparkSession, facts: DataFrame, products: DataFrame, sto
 
 def cluster_replenishment_plan(spark: SparkSession, folder: str,
                                settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Cover per product and cluster against its safety days."""
     return cluster_plan(
         spark, load_facts(spark, folder), read_table(spark, folder, PRODUCTS),
         read_table(spark, folder, STOCK_SNAPSHOTS), read_table(spark, folder, CLUSTER_TREE),
@@ -403,4 +418,5 @@ def cover_history(spark: SparkSession, facts: DataFrame, products: DataFrame, st
 
 
 def stock_cover_history(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Total stock and days of cover per product at every snapshot date."""
     return cover_history(spark, *_plan_inputs(spark, folder), settings)

@@ -32,10 +32,12 @@ def stored_accruals(accrual_lines: DataFrame) -> DataFrame:
 
 
 def load_accruals(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger built from every export batch."""
     return stored_accruals(read_table(spark, folder, ACCRUAL_LINES))
 
 
 def accrual_export_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger: each charge key once, first row wins."""
     return load_accruals(spark, folder)
 
 
@@ -65,6 +67,7 @@ def shipment_fees(stored: DataFrame, settings: ReportSettings = DEFAULT) -> Data
 
 
 def shipment_actual_fee(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Actual delivery fee and charge count per shipment."""
     return shipment_fees(load_accruals(spark, folder), settings)
 
 
@@ -80,6 +83,7 @@ def accrual_hours(stored: DataFrame, settings: ReportSettings = DEFAULT) -> Data
 
 def delivery_hours_from_accruals(spark: SparkSession, folder: str,
                                  settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Average delivery hours per charge day from the delivery charges."""
     return accrual_hours(load_accruals(spark, folder), settings)
 
 
@@ -100,6 +104,7 @@ def accepted_delivery_charges(stored: DataFrame, first: str, last: str,
 def delivery_accruals_by_acceptance(spark: SparkSession, folder: str, first: str = "2025-09-01",
                                     last: str = "2025-09-07",
                                     settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Delivery charges of orders accepted on the chosen days."""
     return accepted_delivery_charges(load_accruals(spark, folder), first, last, settings)
 
 
@@ -123,6 +128,7 @@ def per_day_reads_first_wins(accrual_lines: DataFrame, days: list[str]) -> DataF
 
 def multi_batch_union_first_wins(spark: SparkSession, folder: str, first: str = "2025-09-01",
                                  last: str = "2025-09-07") -> DataFrame:
+    """Per-day ledger reads stacked, first row per record identity."""
     return per_day_reads_first_wins(read_table(spark, folder, ACCRUAL_LINES), day_range(first, last))
 
 

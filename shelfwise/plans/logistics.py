@@ -49,6 +49,7 @@ def sheet_hours(delivery_hours: DataFrame, zone: str = DEFAULT.hours_zone) -> Da
 
 def delivery_hours_from_sheet(spark: SparkSession, folder: str,
                               settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Average delivery hours per local day of the hours sheet."""
     return sheet_hours(read_table(spark, folder, DELIVERY_HOURS), settings.hours_zone)
 
 
@@ -71,6 +72,7 @@ def hour_multipliers(hours: DataFrame, tariff_rules: DataFrame,
 
 def delivery_hour_multiplier(spark: SparkSession, folder: str,
                              settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Tariff coefficient and percent per day of the hours sheet."""
     hours = sheet_hours(read_table(spark, folder, DELIVERY_HOURS), settings.hours_zone)
     return hour_multipliers(hours, read_table(spark, folder, TARIFF_RULES), settings)
 
@@ -86,10 +88,12 @@ def product_volumes(products: DataFrame) -> DataFrame:
 
 
 def product_volume_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Package volume in litres per product."""
     return product_volumes(read_table(spark, folder, PRODUCTS))
 
 
 def volume_brackets(tariff_rules: DataFrame) -> DataFrame:
+    """The volume-bracket rows of the tariff rules."""
     return tariff_rules.where(F.col("rule_kind") == "volume").select(
         "position", "low", "high", F.col("fee").cast(FEE).alias("fee")
     )
@@ -104,6 +108,7 @@ def bracket_fees(products: DataFrame, tariff_rules: DataFrame) -> DataFrame:
 
 
 def volume_bracket_fee(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-bracket base fee per product."""
     return bracket_fees(read_table(spark, folder, PRODUCTS), read_table(spark, folder, TARIFF_RULES))
 
 
@@ -202,6 +207,7 @@ def _inputs(spark: SparkSession, folder: str, first: str, last: str, settings: R
 
 
 def tariff_estimate(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Tariff estimate of each live order line of the logistics days."""
     lines, products, rules, hours = _inputs(spark, folder, settings.logistics_first,
                                             settings.logistics_last, settings)
     est = estimate_lines(lines, products, rules, hour_multipliers(hours, rules, settings), settings)
@@ -210,12 +216,14 @@ def tariff_estimate(spark: SparkSession, folder: str, settings: ReportSettings =
 
 def fee_lines(spark: SparkSession, folder: str, first: str, last: str,
               settings: ReportSettings = DEFAULT, facts: DataFrame | None = None) -> DataFrame:
+    """Live order lines of [first, last] with their fee and fee source."""
     lines, products, rules, hours = _inputs(spark, folder, first, last, settings, facts)
     return priced_lines(lines, products, load_accruals(spark, folder), rules,
                         hour_multipliers(hours, rules, settings), settings)
 
 
 def fee_waterfall(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Fee and fee source of each live order line of the logistics days."""
     return fee_lines(spark, folder, settings.logistics_first, settings.logistics_last, settings).select(
         *ORDER_KEY, "fee", "source"
     )
@@ -275,6 +283,7 @@ def daily_logistics(spark: SparkSession, folder: str, first: str, last: str,
 
 
 def daily_logistics_cost(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Units, revenue, prices and delivery cost per day and product."""
     return daily_logistics(spark, folder, settings.logistics_first, settings.logistics_last, settings)
 
 
@@ -286,6 +295,7 @@ def logistics_report_gaps(spark: SparkSession, folder: str, settings: ReportSett
 
 def logistics_cost_by_cluster_month(spark: SparkSession, folder: str,
                                     settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Delivery cost per cluster and month, split by fee source."""
     lines, products, rules, hours = _inputs(spark, folder, settings.logistics_first,
                                             settings.logistics_last, settings)
     lines = lines.withColumn("cluster_label", keys.cluster_label("cluster"))

@@ -43,6 +43,7 @@ def stored_orders(order_lines: DataFrame, columns: list[str] = ORDER_COLUMNS) ->
 
 
 def with_order_day(stored: DataFrame) -> DataFrame:
+    """Adds the order time read as wall-clock time and its day."""
     ts = dates.wall_clock("ordered_at")
     return stored.withColumn("ordered_ts", ts).withColumn("day", F.to_date(F.col("ordered_ts")))
 
@@ -117,6 +118,7 @@ def load_audit(order_lines: DataFrame) -> DataFrame:
 
 
 def order_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch load counts of a replay of every export batch."""
     return load_audit(read_table(spark, folder, ORDER_LINES))
 
 
@@ -147,6 +149,7 @@ def new_lines_of_batch(order_lines: DataFrame, batch_id=None) -> DataFrame:
 
 
 def new_order_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """New keys of the newest export batch."""
     return new_lines_of_batch(read_table(spark, folder, ORDER_LINES)).select(
         "batch_id", "row_no", *ORDER_KEY, "status"
     )
@@ -181,11 +184,13 @@ def quarantine(rejects: DataFrame, path: str) -> int:
 
 
 def order_business_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Order time, business day and validity of every stored line."""
     out, _ = business_day(order_export_load(spark, folder))
     return out.select(*ORDER_KEY, "ordered_ts", "day", "valid")
 
 
 def order_line_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """The key fingerprint of every stored line."""
     return order_export_load(spark, folder).select(
         *ORDER_KEY, md5_key(*ORDER_KEY).alias("fingerprint")
     )
@@ -212,6 +217,7 @@ def parse_failures(typed: DataFrame) -> DataFrame:
 
 
 def order_quantity_price_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity, price and amount of every stored line as numbers."""
     return typed_quantities(order_export_load(spark, folder)).select(
         *ORDER_KEY, "units_value", "price_value", "amount_value"
     )
@@ -235,6 +241,7 @@ def select_days(include_days: Sequence[str] = (), start: str | None = None,
 
 
 def lines_in_days(stored: DataFrame, selection) -> DataFrame:
+    """Stored lines whose order day is in a list or an inclusive range."""
     df = with_order_day(stored).where(F.col("day").isNotNull())
     if isinstance(selection, tuple):
         lo, hi = selection
@@ -245,6 +252,7 @@ def lines_in_days(stored: DataFrame, selection) -> DataFrame:
 def orders_in_date_window(spark: SparkSession, folder: str, include_days: Sequence[str] = (),
                           start: str | None = "2025-06-01", end: str | None = "2025-06-30",
                           days_back: int | None = 7, today: str | None = "2025-10-01") -> DataFrame:
+    """Stored lines selected by order day (list, range or last days)."""
     sel = select_days(include_days, start, end, days_back, today)
     return lines_in_days(order_export_load(spark, folder), sel).select(
         *ORDER_KEY, keys.order_product("product_id").alias("product_id"), "day"
@@ -265,6 +273,7 @@ def live_lines(facts: DataFrame, first: str, last: str,
 
 def live_order_lines(spark: SparkSession, folder: str, first: str = "2025-09-01",
                      last: str = "2025-09-07") -> DataFrame:
+    """Live stored lines of the chosen days, as the logistics job reads them."""
     return live_lines(load_facts(spark, folder), first, last).select(
         *ORDER_KEY, "product_id", "day", "status", "units", "amount"
     )
@@ -282,6 +291,7 @@ def page(stored: DataFrame, skip: int, limit: int) -> DataFrame:
 
 
 def stored_orders_page(spark: SparkSession, folder: str, skip: int = 100, limit: int = 50) -> DataFrame:
+    """One page of stored lines in key order, with positions."""
     stored = order_export_load(spark, folder)
     return page(stored, skip, limit).select(
         "position", *ORDER_KEY, "product_id", "status"
@@ -325,5 +335,6 @@ def column_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, boolean or text: the inferred type of every export column."""
     return column_types(read_table(spark, folder, ORDER_LINES), TEXT_COLUMNS)
 

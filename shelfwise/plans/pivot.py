@@ -61,6 +61,7 @@ def pivot_input(facts: DataFrame) -> DataFrame:
 
 
 def load_pivot_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Pivot rows from the stored order lines."""
     return pivot_input(load_facts(spark, folder))
 
 
@@ -84,6 +85,7 @@ def pivot_levels(rows: DataFrame, spec: PivotSpec = ORDER_PIVOT) -> DataFrame:
 
 
 def order_pivot(rows: DataFrame) -> DataFrame:
+    """The order pivot (cluster, status by month) with subtotals and total."""
     p = pivot_levels(rows, ORDER_PIVOT)
     return p.select(
         "level", "cluster", "status", "month",
@@ -94,6 +96,7 @@ def order_pivot(rows: DataFrame) -> DataFrame:
 
 
 def order_pivot_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The order pivot over all stored lines."""
     return order_pivot(load_pivot_input(spark, folder))
 
 
@@ -113,6 +116,7 @@ def slice_rows(rows: DataFrame, contains: dict[str, str] | None = None,
 
 
 def pivot_slicers(spark: SparkSession, folder: str) -> DataFrame:
+    """The order pivot after a cluster slicer and an amount range."""
     rows = slice_rows(load_pivot_input(spark, folder), {"cluster": "берег"}, {"amount": (500, 5000)})
     return order_pivot(rows)
 
@@ -132,6 +136,7 @@ ROW_FILTER = (
 
 
 def pivot_row_filter(spark: SparkSession, folder: str, predicate: str = ROW_FILTER) -> DataFrame:
+    """Pivot rows kept by an ad-hoc predicate."""
     rows = filter_rows(load_pivot_input(spark, folder), predicate)
     return rows.select(*ORDER_KEY, "cluster", "status", "month", "units",
                        F.col("amount").cast("double").alias("amount"))
@@ -148,6 +153,7 @@ def measure_ranges(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def pivot_measure_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum and maximum of each pivot measure."""
     return measure_ranges(load_pivot_input(spark, folder), ["amount", "units"])
 
 
@@ -165,6 +171,7 @@ MONTHS = ["2025-03", "2025-04", "2025-05", "2025-06", "2025-07", "2025-08", "202
 
 
 def pivot_wide_form(spark: SparkSession, folder: str, months: Sequence[str] = tuple(MONTHS)) -> DataFrame:
+    """Revenue per cluster with one column per month."""
     return wide(load_pivot_input(spark, folder), "cluster", "month", "amount", months)
 
 
@@ -183,6 +190,7 @@ def display_order(pivot: DataFrame) -> DataFrame:
 
 
 def pivot_display_order(spark: SparkSession, folder: str, month: str = "2025-09") -> DataFrame:
+    """One month's pivot numbered in display order."""
     p = order_pivot_report(spark, folder).where(F.col("month") == month)
     return display_order(p).select("position", "level", "cluster", "status", "amount_sum")
 
@@ -201,11 +209,13 @@ def measure_order(pivot: DataFrame, measure: str = "amount_sum") -> DataFrame:
 
 
 def pivot_sort_by_measure(spark: SparkSession, folder: str, month: str = "2025-09") -> DataFrame:
+    """One month's pivot numbered by revenue."""
     p = order_pivot_report(spark, folder).where(F.col("month") == month)
     return measure_order(p).select("position", "level", "cluster", "status", "amount_sum")
 
 
 def measure_formatting(spark: SparkSession, folder: str) -> DataFrame:
+    """Pivot measures as display text."""
     p = order_pivot_report(spark, folder)
     return p.select("level", "cluster", "status", "month",
                     formatting.money_text("amount_sum").alias("amount_text"),
@@ -233,6 +243,7 @@ ORDER_FORMULAS = [
 
 def pivot_calculated_columns(spark: SparkSession, folder: str,
                              formulas: Sequence[tuple[str, str]] = tuple(ORDER_FORMULAS)) -> DataFrame:
+    """Order rows with ordered calculated columns."""
     typed = typed_quantities(stored_orders(read_table(spark, folder, ORDER_LINES)))
     base = typed.select(
         *ORDER_KEY,

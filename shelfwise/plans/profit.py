@@ -82,6 +82,7 @@ def profit_inputs(spark: SparkSession, products: DataFrame, daily: DataFrame, ro
 
 
 def with_unit_economics(df: DataFrame) -> DataFrame:
+    """Adds selling cost, gross, ad costs and profit per unit."""
     avg_price = _d("avg_price", M)
     selling = F.round(avg_price * _d("commission_rate", "decimal(12,6)") + _d("fixed_fee", "decimal(18,4)")
                       + _d("avg_logistics", M), 2).cast(M)
@@ -97,6 +98,7 @@ def with_unit_economics(df: DataFrame) -> DataFrame:
 
 
 def with_attribution(df: DataFrame) -> DataFrame:
+    """Adds template, search and organic units and their shares."""
     units = F.col("units")
 
     def share(x: str) -> Column:
@@ -113,6 +115,7 @@ def with_attribution(df: DataFrame) -> DataFrame:
 
 
 def with_totals(df: DataFrame) -> DataFrame:
+    """Adds totals, payout, margins and implied stock."""
     units = F.col("units").cast("decimal(20,0)")
 
     def total(x) -> Column:
@@ -154,17 +157,20 @@ def _facts(spark: SparkSession, folder: str, settings: ReportSettings, with_plan
 
 
 def unit_economics(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Costs and profit per unit for every product and report day."""
     df = with_unit_economics(_facts(spark, folder, settings, with_plan=False))
     return df.select("day", "product_id", "selling_cost", "gross", "template_cost", "search_cost", "profit")
 
 
 def sales_attribution(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Units split into template-ad, search-ad and organic."""
     df = with_attribution(_facts(spark, folder, settings, with_plan=False))
     return df.select("day", "product_id", F.col("units").cast("bigint").alias("units"), "template_units",
                      "search_units", "organic_units", "template_share", "search_share", "organic_share")
 
 
 def daily_margins(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Totals, payout and margins for every product and report day."""
     df = with_totals(with_unit_economics(_facts(spark, folder, settings, with_plan=True)))
     return df.select("day", "product_id", "total_goods_cost", "total_selling_cost", "total_template_cost",
                      "total_search_cost", "total_profit", "payout", "gross_margin", "net_margin",
@@ -195,6 +201,7 @@ def profit_report(spark: SparkSession, products: DataFrame, daily: DataFrame, ro
 
 
 def daily_profit_report(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """The 32-column daily profit report."""
     days = settings.report_days
     products = read_table(spark, folder, PRODUCTS)
     facts = load_facts(spark, folder)

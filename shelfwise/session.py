@@ -22,6 +22,7 @@ def build_session(
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
+    """A session with the settings the jobs assume (AQE, ANSI, UTC, no UI)."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)

@@ -43,4 +43,5 @@ def sheet_records(df: DataFrame, date_cols: Sequence[str], zone: str) -> DataFra
 
 
 def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
+    """Write one record text per line."""
     records.select(column).write.mode("overwrite").text(path)

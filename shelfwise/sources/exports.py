@@ -97,9 +97,11 @@ def read_export(spark: SparkSession, path: str, batch_id: int, aliases: dict[str
 
 
 def read_order_export(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Read one order export batch."""
     return read_export(spark, path, batch_id, ORDER_ALIASES, ORDER_KEY)
 
 
 def read_accrual_export(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Read one ledger export batch."""
     df = read_export(spark, path, batch_id, ACCRUAL_ALIASES, ACCRUAL_KEY, contains=True)
     return df.withColumn("delivery_hours", F.col("delivery_hours").try_cast("double"))

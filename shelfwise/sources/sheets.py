@@ -27,6 +27,7 @@ RECORD_SCHEMA = "record_id string, fields map<string, variant>"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Sheet records as (record_id, fields map of VARIANT cells)."""
     return spark.read.schema(RECORD_SCHEMA).json(path)
 
 
@@ -44,6 +45,7 @@ def cell_text(cell: Column, join_sep: str | None = None) -> Column:
 
 
 def cell_value(cell: Column, field_type: int, zone: str, join_sep: str | None) -> Column:
+    """A cell read by its field type."""
     if field_type == 2:
         return F.coalesce(F.try_variant_get(cell, "$", "double"), cell_text(cell).try_cast("double"))
     if field_type == 7:

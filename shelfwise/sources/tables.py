@@ -20,6 +20,7 @@ TARIFF_RULES = "tariff_rules"
 
 
 def table_path(folder: str, name: str) -> str:
+    """The path of a table under a folder."""
     path = os.path.join(folder, f"{name}.parquet")
     return path if os.path.exists(path) or "://" in folder else os.path.join(folder, name)
 

@@ -31,8 +31,8 @@ from shelfwise.llm.arrow_text import text_slices
 
 SPACE = "▁"
 #: What a task remembers at most before it starts anew; results don't depend on it.
-KNOWN_CHUNKS = 600_000
-KNOWN_PAIRS = 400_000
+KNOWN_CHUNKS = 250_000
+KNOWN_PAIRS = 250_000
 UNKNOWN_PENALTY = 10.0
 
 

@@ -82,6 +82,24 @@ def _star_pairs(nodes: DataFrame) -> DataFrame:
         F.least("centre", "doc_id").alias("low"), F.greatest("centre", "doc_id").alias("high")).distinct()
 
 
+def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and about one in sixteen others.
+
+    The ids become bits of a table of bitmaps, two bytes for each. Spark sends
+    it to the texts while it is below the broadcast threshold, so that texts
+    without a partner never move, and else joins it like any other table.
+    """
+    bits = 1 << max(15, (16 * ids.count()).bit_length())
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    maps = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("map_number")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("map"))
+    maps = staged(maps, "bitmaps")  # so that its size is known before the texts are joined
+    marked = docs.withColumn("bit", bit).withColumn("map_number", F.bitmap_bucket_number("bit")).join(maps, "map_number")
+    place = F.bitmap_bit_position("bit")
+    byte = F.conv(F.hex(F.substring("map", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -105,7 +123,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first = usable.join(classes, "set_key").where("doc_id = node")
     pairs = staged(_star_pairs(first.select("doc_id", "buckets").dropDuplicates(["doc_id", "buckets"])), "pairs")
     ends = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
-    sets = staged(texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
+    sets = staged(_probably_in(texts, staged(ends, "ends")).mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
     lows = sets.select(F.col("doc_id").alias("low"), F.col("shingles").alias("low_set"))
     highs = sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("high_set"))
     common = F.size(F.array_intersect("low_set", "high_set"))

@@ -57,6 +57,7 @@ def epoch_day(epoch: Column, zone: str, unit: str = "ms") -> Column:
     return F.to_date(local)
 
 
+LAST_MILLISECOND = 253_402_214_400_000  # 9999-12-31, UTC
 _YMD_ANYWHERE = r"(\d{4})[-/.](\d{1,2})[-/.](\d{1,2})"
 _DMY = r"^(\d{2})\.(\d{2})\.(\d{4})$"
 
@@ -67,7 +68,7 @@ def any_day(c, zone: str = "Asia/Shanghai") -> Column:
     1. a year-month-day anywhere in the text (``-``, ``/`` or ``.``);
     2. ``dd.MM.yyyy``;
     3. a digit string of at least 10^12 as epoch milliseconds, at least 10^9
-       as epoch seconds, read as a day in ``zone``.
+       as epoch seconds, read as a day in ``zone``; null after the year 9999.
     """
     t = F.trim(_col(c))
     has_ymd = t.rlike(_YMD_ANYWHERE)
@@ -80,12 +81,13 @@ def any_day(c, zone: str = "Asia/Shanghai") -> Column:
         .when(t.rlike(_DMY), ymd(F.regexp_extract(t, _DMY, 3),
                                  F.regexp_extract(t, _DMY, 2),
                                  F.regexp_extract(t, _DMY, 1)))
+        .when(n >= F.lit(LAST_MILLISECOND), F.lit(None).cast("date"))
         .when(n >= F.lit(10**12), epoch_day(n, zone, "ms"))
         .when(n >= F.lit(10**9), epoch_day(n, zone, "s"))
     )
 
 
-_WALL_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_WALL_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def wall_clock(c) -> Column:
@@ -95,7 +97,7 @@ def wall_clock(c) -> Column:
     """
     t = _col(c)
     parts = [F.regexp_extract(t, _WALL_CLOCK, i).cast("int") for i in range(1, 7)]
-    return F.when(t.rlike(_WALL_CLOCK), F.try_make_timestamp_ntz(*parts))
+    return F.when(t.rlike(_WALL_CLOCK) & (parts[5] < 60), F.try_make_timestamp_ntz(*parts))
 
 
 def wall_clock_reject_reason(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -28,10 +28,12 @@ def product_key(c) -> Column:
     t = F.trim(F.regexp_replace(_col(c), "\u00a0", ""))
     t = F.regexp_replace(t, '"', "")
     t = F.regexp_replace(t, "^OZN", "")
-    num = F.when(t.rlike(_NUMERIC), t.cast("decimal(38,6)"))
-    integral = num.isNotNull() & (num == F.floor(num))
+    plain = F.regexp_extract(t, r"^[-+]?0*([0-9]+)(\.0*)?\z", 1)
+    num = F.when(t.rlike(_NUMERIC), t.try_cast("decimal(38,12)"))
+    integral = (num == F.floor(num)) & (num.cast("double") == t.try_cast("double"))
     return (
         F.when(t == "", F.lit(None).cast("string"))
+        .when(plain != "", plain)
         .when(integral, F.abs(num).cast("decimal(38,0)").cast("string"))
         .otherwise(t)
     )

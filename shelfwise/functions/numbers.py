@@ -22,8 +22,8 @@ NBSP = "\u00a0"
 # Texts the ad exports write for "no value"; they read as 0 without failing.
 EMPTY_TOKENS = ["", "-", "—", "NaN", "None", "null"]
 
-_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 MONEY = "decimal(30,6)"
 
 
@@ -75,7 +75,7 @@ def locale_number(c) -> Column:
 def strict_number(c) -> Column:
     """Ordinary spaces removed, commas as points, whole text or null."""
     t = F.translate(F.regexp_replace(_col(c), " ", ""), ",", ".")
-    return F.when(t.rlike(_SIGNED_DECIMAL), t.cast("double"))
+    return F.when(t.rlike(_SIGNED_DECIMAL), t.try_cast("double"))
 
 
 def first_token_decimal(c, dtype: str = MONEY) -> Column:
@@ -112,7 +112,7 @@ def grouped_integer(c) -> Column:
     t = F.regexp_replace(unicode_trim(c), ",", "")
     return (
         F.when(is_blank(c), F.lit(0).cast("bigint"))
-        .when(t.rlike(r"^-?[0-9]{1,18}$"), t.cast("bigint"))
+        .when(t.rlike(r"^-?[0-9]{1,18}\z"), t.try_cast("bigint"))
     )
 
 
@@ -121,7 +121,7 @@ def comma_decimal(c, dtype: str = "decimal(18,2)") -> Column:
     t = F.translate(F.regexp_replace(_col(c), f"[ {NBSP}]", ""), ",", ".")
     return (
         F.when(is_blank(c), F.lit(0).cast(dtype))
-        .when(t.rlike(_SIGNED_DECIMAL), t.cast(dtype))
+        .when(t.rlike(_SIGNED_DECIMAL), t.try_cast(dtype))
     )
 
 
@@ -130,7 +130,7 @@ def plain_decimal(c, dtype: str = "decimal(18,2)") -> Column:
     t = unicode_trim(c)
     return (
         F.when(is_blank(c), F.lit(0).cast(dtype))
-        .when(t.rlike(_SIGNED_DECIMAL), t.cast(dtype))
+        .when(t.rlike(_SIGNED_DECIMAL), t.try_cast(dtype))
     )
 
 

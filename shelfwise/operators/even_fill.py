@@ -22,13 +22,13 @@ def even_bucket(rank0: Column, n: Column, d: Column) -> Column:
 def fill_report_days(rows: DataFrame, report: str = "report_id", position: str = "position",
                      date_from: str = "date_from", date_to: str = "date_to",
                      out: str = "day") -> DataFrame:
-    """Give each row of an undated report a day, splitting the report's rows
-    in position order evenly over its requested day range.
+    """Give each row of a report a day, splitting all the report's rows in
+    position order evenly over its requested day range.
 
     Positions within a report come from ``positions_within``, so even a
     report holding most of the rows is ranked across many tasks.
     """
-    ranked = positions_within(rows, report, [position])
+    ranked = positions_within(rows, report, position)
     d = F.datediff(F.col(date_to), F.col(date_from)) + 1
     bucket = even_bucket(F.col("rank0"), F.col("group_size"), d)
     return ranked.withColumn(out, F.date_add(F.col(date_from), bucket)).drop("rank0", "group_size")

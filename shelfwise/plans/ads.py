@@ -50,12 +50,14 @@ def undated_report_days(rows: DataFrame) -> DataFrame:
 def template_ads(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The stored template-ad table, one row per (campaign, day, sku).
 
-    Dated rows read their day; undated rows get theirs from the even fill.
+    Dated rows read their day; undated rows get theirs from the even fill,
+    which counts all rows of their report.
     Rows without sku are dropped. The newest report wins, then the larger
     position. Metrics are exact decimals.
     """
     dated = rows.where(F.col("date").isNotNull()).withColumn("day", dates.ad_report_day("date"))
-    undated = fill_report_days(rows.where(F.col("date").isNull()))
+    gaps = rows.where(F.col("date").isNull()).select("report_id").distinct()
+    undated = fill_report_days(rows.join(gaps, "report_id", "left_semi")).where(F.col("date").isNull())
     all_rows = dated.unionByName(undated).where(F.col("sku").isNotNull())
     parsed = all_rows.select(
         "campaign_id", "day", "sku", "report_id", "position",

@@ -65,14 +65,16 @@ def summarize(spark: SparkSession, facts: DataFrame, targets: Sequence[str] | Da
 
 def demand_summary(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Window sums, velocity and 28-day peak per product at the target date."""
-    return summarize(spark, load_facts(spark, folder), [settings.target_date], settings=settings)
+    facts = load_facts(spark, folder, *_span([settings.target_date], max(settings.windows)))
+    return summarize(spark, facts, [settings.target_date], settings=settings)
 
 
 def trailing_windows_many_dates(spark: SparkSession, folder: str, first: str = "2025-09-01",
                                 last: str = "2025-09-30",
                                 settings: ReportSettings = DEFAULT) -> DataFrame:
     """The demand summary for every day of a range, from one order scan."""
-    return summarize(spark, load_facts(spark, folder), day_range(first, last), settings=settings)
+    facts = load_facts(spark, folder, first, last, max(settings.windows))
+    return summarize(spark, facts, day_range(first, last), settings=settings)
 
 
 def cluster_demand(spark: SparkSession, facts: DataFrame, targets: Sequence[str],
@@ -86,14 +88,15 @@ def cluster_demand(spark: SparkSession, facts: DataFrame, targets: Sequence[str]
 def cluster_demand_summary(spark: SparkSession, folder: str,
                            settings: ReportSettings = DEFAULT) -> DataFrame:
     """Window sums and velocity per product and delivery cluster."""
-    return cluster_demand(spark, load_facts(spark, folder), [settings.target_date], settings)
+    facts = load_facts(spark, folder, *_span([settings.target_date], max(settings.windows)))
+    return cluster_demand(spark, facts, [settings.target_date], settings)
 
 
 def order_window_sums(spark: SparkSession, folder: str, target: str = "2025-07-31",
                       settings: ReportSettings = DEFAULT) -> DataFrame:
     """Window sums per offer code (trimmed, upper case) for one target day."""
-    facts = load_facts(spark, folder).withColumn("offer_id", F.upper(F.trim("offer_id")))
     first, last = _span([target], max(settings.windows))
+    facts = load_facts(spark, folder, first, last).withColumn("offer_id", F.upper(F.trim("offer_id")))
     daily = daily_totals(facts, ["offer_id"], first=first, last=last)
     sums = trailing_sums(spark, daily, ["offer_id"], [target], settings.windows)
     return sums.select("offer_id", *[f"sum_{w}" for w in settings.windows])
@@ -104,7 +107,7 @@ def peak_daily_sales(spark: SparkSession, folder: str, settings: ReportSettings
     reaching it."""
     t = settings.target_date
     first, last = _span([t], settings.peak_days)
-    daily = daily_totals(load_facts(spark, folder), ["product_id"], first=first, last=last)
+    daily = daily_totals(load_facts(spark, folder, first, last), ["product_id"], first=first, last=last)
     peak = trailing_sums(spark, daily, ["product_id"], [t], [settings.peak_days],
                          peak_days=settings.peak_days)
     return peak.select("product_id", F.col(f"peak_{settings.peak_days}").alias("peak_28"), "peak_day")
@@ -173,4 +176,4 @@ def daily_summary(facts: DataFrame, first: str, last: str) -> DataFrame:
 def daily_order_summary(spark: SparkSession, folder: str, first: str = "2025-09-01",
                         last: str = "2025-09-15") -> DataFrame:
     """Units, price sum and plain mean price per order day and product."""
-    return daily_summary(load_facts(spark, folder), first, last)
+    return daily_summary(load_facts(spark, folder, first, last), first, last)

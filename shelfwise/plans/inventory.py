@@ -271,9 +271,12 @@ def plan(spark: SparkSession, facts: DataFrame, products: DataFrame, stock_snaps
     return plan_columns(df, settings)
 
 
-def _plan_inputs(spark: SparkSession, folder: str):
+def _plan_inputs(spark: SparkSession, folder: str, days: list[str] | None = None,
+                 settings: ReportSettings = DEFAULT):
+    """The plan's tables; with report ``days``, only the orders that their windows reach."""
+    reach = (min(days), max(days), max(settings.windows)) if days else ()
     return (
-        load_facts(spark, folder),
+        load_facts(spark, folder, *reach),
         read_table(spark, folder, PRODUCTS),
         read_table(spark, folder, STOCK_SNAPSHOTS),
         read_table(spark, folder, OWN_STOCK),
@@ -282,12 +285,12 @@ def _plan_inputs(spark: SparkSession, folder: str):
 
 def purchase_plan(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     """The purchase plan for every product and report day."""
-    return plan(spark, *_plan_inputs(spark, folder), settings.report_days, settings).select(*PLAN_COLUMNS)
+    return plan(spark, *_plan_inputs(spark, folder, settings.report_days, settings), settings.report_days, settings).select(*PLAN_COLUMNS)
 
 
 def plan_at_target(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     """The purchase plan at the target date only."""
-    return plan(spark, *_plan_inputs(spark, folder), [settings.target_date], settings)
+    return plan(spark, *_plan_inputs(spark, folder, [settings.target_date], settings), [settings.target_date], settings)
 
 
 def days_of_cover(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
@@ -383,8 +386,9 @@ def cluster_plan(spark: SparkSession, facts: DataFrame, products: DataFrame, sto
 def cluster_replenishment_plan(spark: SparkSession, folder: str,
                                settings: ReportSettings = DEFAULT) -> DataFrame:
     """Cover per product and cluster against its safety days."""
+    day = settings.target_date
     return cluster_plan(
-        spark, load_facts(spark, folder), read_table(spark, folder, PRODUCTS),
+        spark, load_facts(spark, folder, day, day, max(settings.windows)), read_table(spark, folder, PRODUCTS),
         read_table(spark, folder, STOCK_SNAPSHOTS), read_table(spark, folder, CLUSTER_TREE),
         settings.target_date, settings,
     )

@@ -31,9 +31,11 @@ def stored_accruals(accrual_lines: DataFrame) -> DataFrame:
     return first.withColumn("accrual_day", dates.iso_or_dotted_day("accrual_date"))
 
 
-def load_accruals(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored ledger built from every export batch."""
-    return stored_accruals(read_table(spark, folder, ACCRUAL_LINES))
+def load_accruals(spark: SparkSession, folder: str, charge_type: str | None = None) -> DataFrame:
+    """The stored ledger built from every export batch, whole or of one charge
+    type. The type is part of a charge's key, so it is chosen at the scan."""
+    lines = read_table(spark, folder, ACCRUAL_LINES)
+    return stored_accruals(lines if charge_type is None else lines.where(F.col("charge_type") == charge_type))
 
 
 def accrual_export_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,7 @@ def shipment_fees(stored: DataFrame, settings: ReportSettings = DEFAULT) -> Data
 
 def shipment_actual_fee(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Actual delivery fee and charge count per shipment."""
-    return shipment_fees(load_accruals(spark, folder), settings)
+    return shipment_fees(load_accruals(spark, folder, settings.delivery_charge_type), settings)
 
 
 def accrual_hours(stored: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
@@ -84,7 +86,7 @@ def accrual_hours(stored: DataFrame, settings: ReportSettings = DEFAULT) -> Data
 def delivery_hours_from_accruals(spark: SparkSession, folder: str,
                                  settings: ReportSettings = DEFAULT) -> DataFrame:
     """Average delivery hours per charge day from the delivery charges."""
-    return accrual_hours(load_accruals(spark, folder), settings)
+    return accrual_hours(load_accruals(spark, folder, settings.delivery_charge_type), settings)
 
 
 def accepted_delivery_charges(stored: DataFrame, first: str, last: str,
@@ -105,7 +107,7 @@ def delivery_accruals_by_acceptance(spark: SparkSession, folder: str, first: str
                                     last: str = "2025-09-07",
                                     settings: ReportSettings = DEFAULT) -> DataFrame:
     """Delivery charges of orders accepted on the chosen days."""
-    return accepted_delivery_charges(load_accruals(spark, folder), first, last, settings)
+    return accepted_delivery_charges(load_accruals(spark, folder, settings.delivery_charge_type), first, last, settings)
 
 
 def per_day_reads_first_wins(accrual_lines: DataFrame, days: list[str]) -> DataFrame:

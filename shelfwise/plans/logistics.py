@@ -198,7 +198,7 @@ def priced_lines(lines: DataFrame, products: DataFrame, stored_accruals: DataFra
 
 def _inputs(spark: SparkSession, folder: str, first: str, last: str, settings: ReportSettings,
             facts: DataFrame | None = None):
-    facts = load_facts(spark, folder) if facts is None else facts
+    facts = load_facts(spark, folder, first, last) if facts is None else facts
     lines = live_lines(facts, first, last, settings.cancelled_status)
     products = read_table(spark, folder, PRODUCTS)
     rules = read_table(spark, folder, TARIFF_RULES)
@@ -218,7 +218,7 @@ def fee_lines(spark: SparkSession, folder: str, first: str, last: str,
               settings: ReportSettings = DEFAULT, facts: DataFrame | None = None) -> DataFrame:
     """Live order lines of [first, last] with their fee and fee source."""
     lines, products, rules, hours = _inputs(spark, folder, first, last, settings, facts)
-    return priced_lines(lines, products, load_accruals(spark, folder), rules,
+    return priced_lines(lines, products, load_accruals(spark, folder, settings.delivery_charge_type), rules,
                         hour_multipliers(hours, rules, settings), settings)
 
 
@@ -234,7 +234,7 @@ def order_line_enrichment(spark: SparkSession, folder: str, settings: ReportSett
     lines, products, rules, hours = _inputs(spark, folder, settings.logistics_first,
                                             settings.logistics_last, settings)
     vol = product_volumes(products).select("product_id", "litres")
-    fees = shipment_fees(load_accruals(spark, folder), settings).select("shipment_id", "actual_fee")
+    fees = shipment_fees(load_accruals(spark, folder, settings.delivery_charge_type), settings).select("shipment_id", "actual_fee")
     return (
         lines.join(hours.select("day", "hours"), "day", "left")
         .join(vol, "product_id", "left")
@@ -299,7 +299,7 @@ def logistics_cost_by_cluster_month(spark: SparkSession, folder: str,
     lines, products, rules, hours = _inputs(spark, folder, settings.logistics_first,
                                             settings.logistics_last, settings)
     lines = lines.withColumn("cluster_label", keys.cluster_label("cluster"))
-    priced = priced_lines(lines, products, load_accruals(spark, folder), rules,
+    priced = priced_lines(lines, products, load_accruals(spark, folder, settings.delivery_charge_type), rules,
                           hour_multipliers(hours, rules, settings), settings)
     priced = priced.withColumnRenamed("cluster", "cluster_raw").withColumnRenamed("cluster_label", "cluster")
     df = priced.withColumn("month", F.date_format("day", "yyyy-MM"))

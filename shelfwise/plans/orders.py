@@ -79,9 +79,27 @@ def facts_from_store(spark: SparkSession, store_path: str, first: str | None = N
     return order_facts(stored.select(*FACT_COLUMNS))
 
 
-def load_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Order facts of the stored lines, de-duplicated from the exports."""
-    return order_facts(stored_orders(read_table(spark, folder, ORDER_LINES), FACT_COLUMNS))
+def ordered_between(lines: DataFrame, first: str | None, last: str | None, earlier_days: int = 0) -> DataFrame:
+    """Lines whose order time text lies in [first - earlier_days, last].
+
+    All copies of a line share that text, so this can come before they are
+    de-duplicated; the plain comparison reaches the Parquet scan.
+    """
+    if first is not None:
+        start = dt.date.fromisoformat(first) - dt.timedelta(days=earlier_days)
+        lines = lines.where(F.col("ordered_at") >= start.isoformat())
+    if last is not None:
+        end = dt.date.fromisoformat(last) + dt.timedelta(days=1)
+        lines = lines.where(F.col("ordered_at") < end.isoformat())
+    return lines
+
+
+def load_facts(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None,
+               earlier_days: int = 0) -> DataFrame:
+    """Order facts de-duplicated from the exports, of all days or of the days
+    [first, last] and ``earlier_days`` before them."""
+    lines = ordered_between(read_table(spark, folder, ORDER_LINES), first, last, earlier_days)
+    return order_facts(stored_orders(lines, FACT_COLUMNS))
 
 
 def is_live(status_col: str = "status", cancelled: str = DEFAULT.cancelled_status):
@@ -254,7 +272,8 @@ def orders_in_date_window(spark: SparkSession, folder: str, include_days: Sequen
                           days_back: int | None = 7, today: str | None = "2025-10-01") -> DataFrame:
     """Stored lines selected by order day (list, range or last days)."""
     sel = select_days(include_days, start, end, days_back, today)
-    return lines_in_days(order_export_load(spark, folder), sel).select(
+    lines = ordered_between(read_table(spark, folder, ORDER_LINES), min(sel), max(sel))
+    return lines_in_days(stored_orders(lines), sel).select(
         *ORDER_KEY, keys.order_product("product_id").alias("product_id"), "day"
     )
 
@@ -274,7 +293,7 @@ def live_lines(facts: DataFrame, first: str, last: str,
 def live_order_lines(spark: SparkSession, folder: str, first: str = "2025-09-01",
                      last: str = "2025-09-07") -> DataFrame:
     """Live stored lines of the chosen days, as the logistics job reads them."""
-    return live_lines(load_facts(spark, folder), first, last).select(
+    return live_lines(load_facts(spark, folder, first, last), first, last).select(
         *ORDER_KEY, "product_id", "day", "status", "units", "amount"
     )
 

@@ -247,12 +247,13 @@ def pivot_calculated_columns(spark: SparkSession, folder: str,
     typed = typed_quantities(stored_orders(read_table(spark, folder, ORDER_LINES)))
     base = typed.select(
         *ORDER_KEY,
-        F.coalesce("price_value", F.lit(0)).cast("decimal(20,2)").alias("p"),
-        F.coalesce("units_value", F.lit(0)).cast("decimal(20,0)").alias("u"),
-        F.coalesce("amount_value", F.lit(0)).cast("decimal(20,2)").alias("a"),
+        # narrow enough that a quotient keeps its digits and is rounded only once
+        F.coalesce(F.col("price_value").try_cast("decimal(12,2)"), F.lit(0)).cast("decimal(12,2)").alias("p"),
+        F.coalesce(F.col("units_value").try_cast("decimal(8,0)"), F.lit(0)).cast("decimal(8,0)").alias("u"),
+        F.coalesce(F.col("amount_value").try_cast("decimal(13,2)"), F.lit(0)).cast("decimal(13,2)").alias("a"),
     )
     out = apply_formulas(base, formulas)
     names = [n for n, _ in formulas]
-    return out.select(*ORDER_KEY, *[F.round(F.col(n).cast("decimal(38,10)"), 4).cast("double").alias(n)
+    return out.select(*ORDER_KEY, *[F.round(F.col(n).cast("decimal(38,12)"), 4).cast("double").alias(n)
                                     for n in names])
 

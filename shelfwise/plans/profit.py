@@ -143,7 +143,7 @@ def with_totals(df: DataFrame) -> DataFrame:
 def _facts(spark: SparkSession, folder: str, settings: ReportSettings, with_plan: bool):
     days = settings.report_days
     products = read_table(spark, folder, PRODUCTS)
-    facts = load_facts(spark, folder)
+    facts = load_facts(spark, folder, days[0], days[-1], max(settings.windows))
     daily = logistics.daily_logistics(spark, folder, days[0], days[-1], settings, facts)
     rollup = ads.ad_rollup(ads.load_search_ads(spark, folder), ads.load_template_ads(spark, folder),
                            days[0], days[-1], settings)
@@ -204,7 +204,7 @@ def daily_profit_report(spark: SparkSession, folder: str, settings: ReportSettin
     """The 32-column daily profit report."""
     days = settings.report_days
     products = read_table(spark, folder, PRODUCTS)
-    facts = load_facts(spark, folder)
+    facts = load_facts(spark, folder, days[0], days[-1], max(settings.windows))
     daily = logistics.daily_logistics(spark, folder, days[0], days[-1], settings, facts)
     rollup = ads.ad_rollup(ads.load_search_ads(spark, folder), ads.load_template_ads(spark, folder),
                            days[0], days[-1], settings)

@@ -3,7 +3,7 @@ template_filled AS (
   FROM (SELECT *, n // dd AS q, n % dd AS r FROM (
     SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY position) - 1 AS rn0,
       count(*) OVER (PARTITION BY report_id) AS n, date_diff('day', date_from, date_to) + 1 AS dd
-    FROM template_ad_rows WHERE date IS NULL))
+    FROM template_ad_rows)) WHERE date IS NULL
 ),
 template_days AS (
   SELECT * EXCLUDE (rn0, n, dd, q, r, fday), fday AS day FROM template_filled

@@ -47,14 +47,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the checkpoint folder the cluster names (``spark.checkpoint.dir``).
-    Only when none is set (a local run) a fresh folder under the system temp
-    area is taken and recorded in the context, so later calls reuse it.
+    When none is set, a local run takes a fresh folder under the system temp
+    area and records it in the context, so later calls reuse it. A cluster
+    must name one, since its executors cannot see each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     named = sc.getConf().get("spark.checkpoint.dir", None)
+    if not named and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfwise-ckpt-"))
     return sc.getCheckpointDir()
 

@@ -21,6 +21,7 @@ def write_quoted_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     (df.orderBy(*order).write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("escape", '"')
      .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

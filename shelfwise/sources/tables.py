@@ -25,23 +25,9 @@ def table_path(folder: str, name: str) -> str:
     return path if os.path.exists(path) or "://" in folder else os.path.join(folder, name)
 
 
-_READ_CACHE: dict[tuple[str, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a stored table; projections and filters reach the Parquet scan.
-
-    A report reads the same table several times (the catalogue, the
-    tariff rules); the DataFrame of a path is made once per session, so its
-    files are listed and its footer read once while the plan is built.
-    """
-    path = table_path(folder, name)
-    key = (spark.sparkContext.applicationId, path)
-    df = _READ_CACHE.get(key)
-    if df is None:
-        df = spark.read.parquet(path)
-        _READ_CACHE[key] = df
-    return df
+    """Read a stored table as it is now; projections and filters reach the Parquet scan."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 class Tables:

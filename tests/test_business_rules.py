@@ -77,13 +77,6 @@ def test_cover_purchase_and_value(spark):
     assert plan_row(spark, v=0)["cover_8"] == 0
 
 
-def test_cluster_cover_rules(spark):
-    v, cover = 7, 9
-    replenish = max(0, 20 - cover) * v
-    promotable = max(0, cover - 5) * v
-    assert (replenish, promotable) == (77, 28)
-
-
 # Made-up tariff for the test: hour rules and four volume brackets.
 def tariff(spark):
     hours = [("hours", i, float(h), float(h), c, p, None) for i, (h, c, p) in
@@ -161,13 +154,28 @@ def test_display_order_puts_subtotals_after_groups(spark):
     assert got == [(2, "", "a"), (1, "", None), (2, "Б", "a"), (2, "Б", "b"), (1, "Б", None), (0, None, None)]
 
 
-def test_positions_within_a_hot_group(spark):
+def test_positions_within_a_hot_group(spark, scratch):
+    from pyspark.sql import functions as F
+
     from shelfwise.operators.ranking import positions_within
-    # one group holds most rows; positions must be exact and consecutive
-    rows = [("hot", p) for p in range(1, 501)] + [("cold", p * 10) for p in range(1, 6)]
-    df = spark.createDataFrame(rows, "g string, pos long")
-    out = positions_within(df, "g", ["pos"], partitions=7).collect()
-    hot = sorted((r["pos"], r["rank0"], r["group_size"]) for r in out if r["g"] == "hot")
-    assert hot == [(p, p - 1, 500) for p in range(1, 501)]
-    cold = sorted((r["pos"], r["rank0"]) for r in out if r["g"] == "cold")
-    assert cold == [(p * 10, p - 1) for p in range(1, 6)]
+    # one group holds most of a million rows with gaps, over several files in no order
+    rows = spark.range(1_000_000).select(
+        F.when(F.col("id") % 50 == 0, F.concat(F.lit("g"), F.col("id") % 7)).otherwise("hot").alias("g"), (F.col("id") * 3 + 1).alias("pos"))
+    rows.repartition(9, F.hash("pos")).write.parquet(f"{scratch}/rows")
+    stored = spark.read.parquet(f"{scratch}/rows")
+    plain = stored.selectExpr("g", "pos", "row_number() over (partition by g order by pos) - 1 as rank0", "count(*) over (partition by g) as group_size")
+    found = positions_within(stored, "g", "pos").select("g", "pos", "rank0", "group_size")
+    assert found.count() == 1_000_000
+    assert found.exceptAll(plain).count() == 0
+
+
+def test_missing_days_of_a_partly_dated_report(spark):
+    from shelfwise.plans.ads import template_ads
+    # four rows over two days: the split counts the dated rows too
+    made = [(1, 9, p, day, f"s{p}") for p, day in [(1, "2025-09-05"), (2, None), (3, None), (4, "2025-09-01")]]
+    metrics = ["views", "clicks", "orders", "orders_money", "money_spent", "models", "models_money"]
+    rows = spark.createDataFrame(made, "campaign_id long, report_id long, position long, date string, sku string").selectExpr(
+        "*", "date'2025-09-01' as date_from", "date'2025-09-02' as date_to", "'t' as title", "'q' as search_query", *[f"'1' as {m}" for m in metrics])
+    campaigns = spark.createDataFrame([(1, "c", "on")], "campaign_id long, title string, state string")
+    days = {r["sku"]: str(r["day"]) for r in template_ads(rows, campaigns).collect()}
+    assert days == {"s1": "2025-09-05", "s2": "2025-09-01", "s3": "2025-09-02", "s4": "2025-09-01"}

@@ -3,7 +3,9 @@ many report days, filters and projections at the Parquet scan."""
 
 from __future__ import annotations
 
-from shelfwise.plans import ads, demand, inventory, pivot, profit
+import pytest
+
+from shelfwise.plans import ads, demand, inventory, logistics, pivot, profit
 
 
 def plan_text(df) -> str:
@@ -33,3 +35,10 @@ def test_day_filter_and_columns_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(day,2025-09-01)" in text.replace(" ", "")
     facts_plan = plan_text(demand.demand_summary(spark, small_dir))
     assert "product_name" not in facts_plan and "shipped_at" not in facts_plan
+
+
+@pytest.mark.parametrize("job", [inventory.purchase_plan, logistics.daily_logistics_cost, profit.daily_profit_report])
+def test_order_time_is_filtered_at_the_scan(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "ordered_at" in line]
+    assert scans and all("GreaterThanOrEqual(ordered_at" in line for line in scans)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 ORDER_LINES = "order_lines"
+ORDER_STATUS_EXPORTS = "order_status_exports"
 ACCRUAL_LINES = "accrual_lines"
 AD_CAMPAIGNS = "ad_campaigns"
 TEMPLATE_AD_ROWS = "template_ad_rows"

@@ -7,8 +7,8 @@ How it runs:
    band. Documents with equal sets form a class and go on as one node, so a
    large group of copies costs one row;
 2. buckets with several nodes are turned into stars: every member is paired
-   with the most shared member of each half of the bucket (halves by a hash of
-   the id), never with all others. A member shared by many buckets is the text
+   with the most shared member of each eighth of the bucket (by a hash of the
+   id), never with all others. A member shared by many buckets is the text
    that the others were edited from, so it links to them;
 3. each pair is confirmed on the full shingle sets;
 4. links are joined into components.
@@ -32,6 +32,7 @@ from shelfwise.llm.one_permutation import BINS, probe_orders, signatures
 from shelfwise.llm.staging import staged
 
 BAND_BINS = 4
+CENTRES = 8
 SIMILAR_PERCENT = 75
 
 
@@ -67,16 +68,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _star_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (low, high) of nodes that share a bucket, at most two per member."""
+    """Distinct pairs (low, high) of nodes that share a bucket: each with the bucket's centres."""
     rows = nodes.select(F.explode("buckets").alias("bucket"), "doc_id")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = staged(rows.join(shared, "bucket"), "buckets")
     fame = members.groupBy("doc_id").agg(F.sum("members").alias("fame"))
     ranked = members.select("bucket", "doc_id").join(fame, "doc_id")
     place = F.struct("fame", (-F.col("doc_id")).alias("order"), "doc_id")
-    half = F.xxhash64("doc_id") % 2 == 0
-    centres = ranked.groupBy("bucket").agg(F.max(F.when(half, place)).alias("one"), F.max(F.when(~half, place)).alias("other"))
-    centres = centres.select("bucket", F.array("one.doc_id", "other.doc_id").alias("centres"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(CENTRES))
+    best = [F.max(F.when(share == i, place))["doc_id"] for i in range(CENTRES)]
+    centres = ranked.groupBy("bucket").agg(F.array(*best).alias("centres"))
     pairs = members.select("bucket", "doc_id").join(centres, "bucket").select("doc_id", F.explode("centres").alias("centre"))
     return pairs.where("centre <> doc_id").select(
         F.least("centre", "doc_id").alias("low"), F.greatest("centre", "doc_id").alias("high")).distinct()

@@ -1,157 +1,130 @@
-"""Delimited uploads of unknown dialect: detect, read, type, quarantine.
-
-1. **Profile.** Each file's head is read (``binaryFile``, decoded on the
-   executors; a byte-order mark is dropped). For every candidate separator
-   the count per line over the first lines scores ``mean / (1 + max - min)``;
-   the best scoring separator wins, a comma when no score reaches 0.5. The
-   header is the first line holding the most separators, so title lines
-   above it are skipped. Only this one row per file is collected.
-2. **Read.** Files are grouped by dialect and read line by line
-   (``spark.read.text``, split across tasks); each line is parsed with
-   ``from_csv``. The head lines up to the header are dropped per file. A
-   line whose field count (separators outside quotes) differs from the
-   header's goes to a reject table with its file instead of failing the
-   load; this includes cells with embedded line breaks.
-3. **Type.** A column becomes numeric when every non-blank value reads as a
-   number (one aggregate over all columns), otherwise it stays text.
-
-``binaryFile`` loads each file whole to profile it (only the first 64 KB are
-decoded), so profiling is meant for uploads; files must be UTF-8 (with or
-without a byte-order mark).
+"""Delimited uploads whose separator, encoding and header offset are unknown.
+
+1. **Lines.** Every file is read line by line, split across tasks, and stored
+   with the place of each line in its file, so that later steps see the same
+   lines in the same order.
+2. **Layout.** Over all lines of a file, the separator is the one that most
+   lines hold equally often outside quotes. The header is the first line with
+   that number of fields; whatever stands above it is a title. A file that is
+   not valid UTF-8 is read in an eight-bit encoding.
+3. **Rows.** Lines below the header become rows. A line with another number of
+   fields is rejected together with its file, which includes cells with line
+   breaks inside. Cells that stand for "no value" become null, and a column
+   becomes numeric when all its other cells are plain numbers.
+
+Only the distinct layouts are collected, not the files or their lines.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SEPARATORS = [",", "\t", ";", "|"]
-HEAD_LINES = 10
-SCORED_LINES = 5
-CORRUPT = "_corrupt_record"
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-
-
-def _unquoted(line: Column) -> Column:
-    """The line with its double-quoted cells removed."""
-    return F.regexp_replace(line, '"([^"]|"")*"', "")
-
-
-def _counter(sep: str):
-    pattern = "\\" + sep if sep == "|" else sep
-
-    def count(line: Column) -> Column:
-        return F.size(F.split(_unquoted(line), pattern, -1)) - 1
-
-    return count
-
-
-def profile(spark: SparkSession, folder: str, separators: Sequence[str] = SEPARATORS,
-            encoding: str = "UTF-8") -> DataFrame:
-    """One row per file: path, separator, header line index, header and
-    the head lines up to it. The header is the first line with the median
-    separator count of the head (title lines have fewer, a broken line
-    more)."""
-    files = spark.read.format("binaryFile").load(folder)
-    text = F.regexp_replace(F.decode(F.substring("content", 1, 65536), encoding), "^\ufeff", "")
-    all_lines = F.filter(F.split(F.regexp_replace(text, "\r\n", "\n"), "\n"), lambda line: line != "")
-    lines = F.slice(all_lines, 1, HEAD_LINES)
-    df = files.select("path", lines.alias("lines"))
-    scored = []
-    for sep in separators:
-        counts = F.transform(F.slice("lines", 1, SCORED_LINES), _counter(sep))
-        mean = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c) / F.greatest(F.size(counts), F.lit(1))
-        score = mean / (1 + F.array_max(counts) - F.array_min(counts))
-        scored.append(F.struct(score.alias("score"), F.lit(sep).alias("sep")))
-    best = F.array_max(F.array(*scored))
-    df = df.withColumn("best", best).withColumn(
-        "sep", F.when(F.col("best.score") >= 0.5, F.col("best.sep")).otherwise(F.lit(",")))
-    pattern = F.when(F.col("sep") == "|", "\\|").otherwise(F.col("sep"))
-    counts = F.transform("lines", lambda line: F.size(F.split(_unquoted(line), pattern, -1)))
-    df = df.withColumn("counts", counts)
-    typical = F.try_element_at(F.sort_array("counts"), (F.size("counts") / 2).cast("int") + 1)
-    header_at = F.array_position("counts", typical) - 1
-    return df.select("path", "sep", header_at.cast("int").alias("header_at"),
-                     F.try_element_at("lines", header_at.cast("int") + 1).alias("header"),
-                     F.slice("lines", 1, header_at.cast("int") + 1).alias("head"))
-
-
-def _columns(header: str, sep: str) -> list[str]:
-    names, seen = [], set()
-    for i, h in enumerate(header.split(sep)):
-        n = h.strip().strip('"').strip() or f"column_{i + 1}"
-        while n in seen:
-            n = f"{n}_{i + 1}"
-        seen.add(n)
-        names.append(n)
+from shelfwise.session import scratch_path
+
+SEPARATORS = (",", ";", "\t", "|")
+NO_VALUE = ("", "null", "n/a", "nan")
+#: Codes with leading zeros or more digits than a double holds stay text.
+NUMBER = r"^-?(0|[1-9][0-9]{0,14})(\.[0-9]+)?$"
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _fields(line: Column, sep: Column) -> Column:
+    """The number of fields: separators outside quoted cells, plus one."""
+    bare = F.regexp_replace(line, '"[^"]*"', "")
+    return F.length(bare) - F.length(F.replace(bare, sep, F.lit(""))) + 1
+
+
+def _eight_bit(raw: Column, encoding: str) -> Column:
+    """Text of bytes in any encoding with one byte per letter."""
+    upper = bytes(range(128, 256))
+    return F.translate(F.decode(raw, "ISO-8859-1"), upper.decode("latin-1"), upper.decode(encoding, "replace"))
+
+
+def upload_lines(spark: SparkSession, folder: str, encoding: str = "windows-1251") -> DataFrame:
+    """file, place and text of every line that is not blank, in all files below ``folder``."""
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("line")).alias("place"),
+        F.col("value").cast("binary").alias("raw"),
+        F.is_valid_utf8("value").alias("utf8"),
+    )
+    lines = _stored(lines, "upload-lines")
+    files = lines.groupBy("file").agg(F.bool_and("utf8").alias("utf8"))
+    text = F.when(F.col("utf8"), F.decode("raw", "UTF-8")).otherwise(_eight_bit(F.col("raw"), encoding))
+    return lines.drop("utf8").join(files, "file").select(
+        "file", "place", F.regexp_replace(text, "^\ufeff", "").alias("text")).where(F.trim("text") != "")
+
+
+def layouts(lines: DataFrame, separators: Sequence[str] = SEPARATORS) -> DataFrame:
+    """Per file: separator, number of fields, header and the header's place.
+
+    A separator counts if at least a quarter of the lines agree on it; a file
+    without one has a single column.
+    """
+    total = lines.groupBy("file").agg(F.count("*").alias("total"))
+    tried = lines.withColumn("sep", F.explode(F.array(*map(F.lit, separators))))
+    shapes = tried.groupBy("file", "sep", _fields(F.col("text"), F.col("sep")).alias("fields")).agg(
+        F.count("*").alias("agree"), F.min("place").alias("header_place"), F.min_by("text", "place").alias("header"))
+    splits = (F.col("fields") > 1) & (4 * F.col("agree") >= F.col("total"))
+    best = F.max_by(F.struct("sep", "fields", "header", "header_place"),
+                    F.struct(splits, F.when(~splits, -F.col("fields")), "agree", "fields", "sep"))
+    return shapes.join(total, "file").groupBy("file").agg(best.alias("best")).select("file", "best.*")
+
+
+def column_names(header: str, sep: str) -> list[str]:
+    """The header's cells; empty and repeated names get their position."""
+    names: list[str] = []
+    for position, cell in enumerate(next(csv.reader([header], delimiter=sep)), 1):
+        name = cell.strip() or f"column_{position}"
+        while name in names:
+            name = f"{name}_{position}"
+        names.append(name)
     return names
 
 
-def _file_key(path: Column) -> Column:
-    """The last two path components, so URIs written differently compare."""
-    return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
-
-
-def _fields(line: Column, sep: str) -> Column:
-    """Number of fields: separators outside double-quoted cells, plus one."""
-    return F.size(F.split(_unquoted(line), "\\" + sep if sep == "|" else sep, -1))
-
-
-def read_group(spark: SparkSession, paths: list[str], sep: str, columns: list[str],
-               head: DataFrame) -> DataFrame:
-    """Parse the lines of one dialect's files; ``head`` holds each file's
-    lines up to and including its header (dropped). Adds ``_source`` and the
-    raw line of rejected rows in ``_corrupt_record``."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("_source"),
-        F.regexp_replace("value", "^\ufeff|\r$", "").alias("line"),
-    ).where(F.col("line") != "")
-    lines = lines.join(F.broadcast(head), (_file_key(F.col("_source")) == F.col("h_file"))
-                       & (F.col("line") == F.col("h_line")), "left_anti")
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    parsed = F.from_csv("line", schema, {"sep": sep, "escape": '"'})
-    bad = _fields(F.col("line"), sep) != len(columns)
-    return lines.select(parsed.alias("r"), "_source", F.when(bad, F.col("line")).alias(CORRUPT)).select(
-        "r.*", "_source", CORRUPT)
+def _cell(value: Column) -> Column:
+    return F.when(~F.lower(F.trim(value)).isin(*NO_VALUE), value)
 
 
 def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast each column that holds only numbers (when non-blank) to double."""
-    stats = df.agg(*[
-        F.count_if(F.trim(F.col(f"`{c}`")) != "").alias(f"{i}_n") for i, c in enumerate(columns)
-    ], *[
-        F.count_if(F.trim(F.col(f"`{c}`")).rlike(_NUMBER)).alias(f"{i}_num") for i, c in enumerate(columns)
-    ]).first()
-    numeric = {c for i, c in enumerate(columns) if stats[f"{i}_n"] > 0 and stats[f"{i}_n"] == stats[f"{i}_num"]}
-    return df.select(*[
-        (F.trim(F.col(f"`{c}`")).try_cast("double") if c in numeric else F.col(f"`{c}`")).alias(c)
-        for c in columns
-    ], "_source")
-
-
-def ingest(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
-    """(typed rows of every file, rejected lines with their file)."""
-    dialects = profile(spark, folder, encoding=encoding).collect()
-    groups: dict[tuple, list] = {}
-    for d in dialects:
-        if not d["header"]:
-            continue
-        key = (d["sep"], tuple(_columns(d["header"], d["sep"])))
-        groups.setdefault(key, []).append(d)
-    parts = []
-    for (sep, cols), files in groups.items():
-        head_rows = [(f["path"], line) for f in files for line in f["head"]]
-        head = spark.createDataFrame(head_rows, "h_path string, h_line string").select(
-            _file_key(F.col("h_path")).alias("h_file"), "h_line")
-        parts.append(read_group(spark, [f["path"] for f in files], sep, list(cols), head))
-    if not parts:
+    """Cast each column whose values are all plain numbers to double."""
+    cells = {c: F.trim(F.col(f"`{c}`")) for c in columns}
+    numeric = df.agg(*[F.bool_and(v.rlike(NUMBER)).alias(str(i)) for i, v in enumerate(cells.values())]).first()
+    return df.select("_source", *[
+        (v.cast("double") if numeric[i] else F.col(f"`{c}`")).alias(c) for i, (c, v) in enumerate(cells.items())])
+
+
+def ingest(spark: SparkSession, folder: str, encoding: str = "windows-1251") -> tuple[DataFrame, DataFrame]:
+    """(typed rows of every file, rejected lines), each with its file as ``_source``.
+
+    ``encoding`` is that of files that are not UTF-8; it must have one byte per
+    letter. Rows without any value are left out. Columns that a file lacks are null.
+    """
+    lines = upload_lines(spark, folder, encoding)
+    found = _stored(layouts(lines), "upload-layouts")
+    body = lines.join(found, "file").where(F.col("place") > F.col("header_place"))
+    whole = _fields(F.col("text"), F.col("sep")) == F.col("fields")
+    rejects = body.where(~whole).select(F.col("file").alias("_source"), F.col("text").alias("raw"))
+    rows = None
+    for layout in found.select("sep", "header").distinct().collect():
+        names = column_names(layout["header"], layout["sep"])
+        schema = ", ".join(f"c{i} string" for i in range(len(names)))
+        cells = F.from_csv("text", schema, {"sep": layout["sep"], "escape": '"'})
+        same = (F.col("sep") == layout["sep"]) & (F.col("header") == layout["header"])
+        part = body.where(whole & same).select(F.col("file").alias("_source"), cells.alias("cells")).select(
+            "_source", *[_cell(F.col(f"cells.c{i}")).alias(name) for i, name in enumerate(names)])
+        part = part.where(F.coalesce(*[F.col(f"`{name}`") for name in names]).isNotNull())
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    if rows is None:
         raise ValueError(f"no readable delimited files under {folder}")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
-    columns = [c for c in rows.columns if c not in (CORRUPT, "_source")]
-    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    rejects = rows.where(F.col(CORRUPT).isNotNull()).select("_source", F.col(CORRUPT).alias("raw"))
-    return infer_types(good, columns), rejects
+    return infer_types(rows, [c for c in rows.columns if c != "_source"]), rejects

@@ -1,27 +1,51 @@
-"""Uploads of unknown dialect (made-up files)."""
+"""Uploads of unknown layout (made-up files)."""
 
 from __future__ import annotations
 
 import os
 
-from shelfwise.sources.delimited import ingest, profile
+import pytest
+
+from shelfwise.sources.delimited import column_names, ingest, layouts, upload_lines
 
 
 def write(folder, name, text, encoding="utf-8"):
-    with open(os.path.join(folder, name), "w", encoding=encoding) as f:
+    with open(os.path.join(folder, name), "w", encoding=encoding, newline="") as f:
         f.write(text)
 
 
-def test_dialects_offsets_and_rejects(spark, scratch):
-    write(scratch, "a.csv", 'id,name,amount\n1,"lamp, small",10.5\n2,"say ""hi""",3\n')
-    write(scratch, "b.csv", "\ufeffMonthly upload (title line)\nid;name;amount\n3;desk;7\n4;chair;8\n")
+def test_layouts_rejects_and_values(spark, scratch):
+    write(scratch, "a.csv", 'id,name,amount\n1,"lamp, small",10.5\n2,"say ""hi""",N/A\n,,\n')
+    write(scratch, "b.csv", "\ufeffMonthly upload (title line)\r\nid;name;amount\r\n3;desk;7\r\n4;NULL;8\r\n")
     write(scratch, "c.csv", "id|name|amount\n5|cup|1\n6|broken|2|extra\n7|pen|4\n")
     write(scratch, "d.csv", "")
-    prof = {os.path.basename(r["path"]): (r["sep"], r["header_at"]) for r in profile(spark, scratch).collect()}
-    assert prof["a.csv"] == (",", 0) and prof["b.csv"] == (";", 1) and prof["c.csv"] == ("|", 0)
+    found = {os.path.basename(r["file"]): (r["sep"], r["header"]) for r in layouts(upload_lines(spark, scratch)).collect()}
+    assert found == {"a.csv": (",", "id,name,amount"), "b.csv": (";", "id;name;amount"), "c.csv": ("|", "id|name|amount")}
     rows, rejects = ingest(spark, scratch)
     got = {int(r["id"]): (r["name"], r["amount"]) for r in rows.collect()}
-    assert got == {1: ("lamp, small", 10.5), 2: ('say "hi"', 3.0), 3: ("desk", 7.0), 4: ("chair", 8.0),
+    assert got == {1: ("lamp, small", 10.5), 2: ('say "hi"', None), 3: ("desk", 7.0), 4: (None, 8.0),
                    5: ("cup", 1.0), 7: ("pen", 4.0)}
     assert dict(rows.dtypes)["amount"] == "double" and dict(rows.dtypes)["name"] == "string"
     assert [r["raw"] for r in rejects.collect()] == ["6|broken|2|extra"]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "windows-1251"])
+def test_long_cyrillic_files_with_a_long_title(spark, scratch, encoding):
+    """Two-byte letters fall on both even and odd offsets of a file of over 64 KB."""
+    title = "".join(f"Строка заголовка {i}\n" for i in range(30))
+    body = "".join(f"{i:05d};настольная лампа;{i},5\n" for i in range(4000))
+    write(scratch, "even.csv", title + "код;название;цена\n" + body, encoding)
+    write(scratch, "odd.csv", "x" + title + "код;название;цена\n" + body, encoding)
+    rows, rejects = ingest(spark, scratch)
+    assert rejects.count() == 0 and rows.count() == 8000
+    first = rows.orderBy("код").first()
+    assert (first["код"], first["название"], first["цена"]) == ("00000", "настольная лампа", "0,5")
+
+
+def test_single_column_and_odd_headers(spark, scratch):
+    write(scratch, "one.csv", "name\nlamp\ndesk, white\nchair\ncup\npen\n")
+    rows, rejects = ingest(spark, scratch)
+    assert column_names('a,,a,"b, c"', ",") == ["a", "column_2", "a_3", "b, c"]
+    assert rows.columns == ["_source", "name"]
+    assert {r["name"] for r in rows.collect()} | {r["raw"] for r in rejects.collect()} == {
+        "lamp", "desk, white", "chair", "cup", "pen"}

@@ -47,13 +47,14 @@ def undated_report_days(rows: DataFrame) -> DataFrame:
     return fill_report_days(undated)
 
 
-def template_ads(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+def template_ads(rows: DataFrame, campaigns: DataFrame, keep_absent: bool = False) -> DataFrame:
     """The stored template-ad table, one row per (campaign, day, sku).
 
     Dated rows read their day; undated rows get theirs from the even fill,
     which counts all rows of their report.
     Rows without sku are dropped. The newest report wins, then the larger
-    position. Metrics are exact decimals.
+    position. Metrics are exact decimals; one that a report lacks is 0, or null
+    with ``keep_absent``.
     """
     dated = rows.where(F.col("date").isNotNull()).withColumn("day", dates.ad_report_day("date"))
     gaps = rows.where(F.col("date").isNull()).select("report_id").distinct()
@@ -62,7 +63,7 @@ def template_ads(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     parsed = all_rows.select(
         "campaign_id", "day", "sku", "report_id", "position",
         F.coalesce("title", "search_query").alias("name"),
-        *[numbers.locale_decimal(m).alias(m) for m in TEMPLATE_METRICS],
+        *[F.when(F.col(m).isNotNull() | F.lit(not keep_absent), numbers.locale_decimal(m)).alias(m) for m in TEMPLATE_METRICS],
     )
     latest = latest_per_key(parsed, ["campaign_id", "day", "sku"], ["report_id", "position"])
     camp = campaigns.select("campaign_id", F.col("title").alias("campaign_title"), "state")

@@ -100,11 +100,10 @@ def warehouse_stock_load(spark: SparkSession, folder: str) -> DataFrame:
                            read_table(spark, folder, CLUSTER_TREE))
 
 
-def fbo_totals(wh_stock: DataFrame, as_of: str) -> DataFrame:
-    """Stock per (sku, cluster) at the latest snapshot on or before ``as_of``,
-    plus one row per sku with cluster null holding the sums over clusters."""
-    latest = latest_on_or_before(wh_stock, as_of)
-    return latest.groupingSets(
+def fbo_totals(wh_stock: DataFrame) -> DataFrame:
+    """Stock per (sku, cluster) of one snapshot, plus one row per sku with
+    cluster null holding the sums over clusters."""
+    return wh_stock.groupingSets(
         [["sku", "cluster"], ["sku"]], "sku", "cluster"
     ).agg(
         F.sum("free_to_sell").cast("bigint").alias("free_to_sell"),
@@ -114,7 +113,8 @@ def fbo_totals(wh_stock: DataFrame, as_of: str) -> DataFrame:
 
 def fbo_stock_totals(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Marketplace stock per sku and cluster at the latest snapshot, with sku totals."""
-    return fbo_totals(warehouse_stock_load(spark, folder), settings.target_date)
+    latest = latest_on_or_before(read_table(spark, folder, STOCK_SNAPSHOTS), settings.target_date)
+    return fbo_totals(warehouse_stock(latest, read_table(spark, folder, CLUSTER_TREE)))
 
 
 def fbo_by_snapshot(stock_snapshots: DataFrame) -> DataFrame:
@@ -182,13 +182,13 @@ def transit_by_channel(spark: SparkSession, folder: str, settings: ReportSetting
 def tiers_for_days(spark: SparkSession, stock_snapshots: DataFrame, own_stock: DataFrame,
                    days: Sequence[str], settings: ReportSettings = DEFAULT) -> DataFrame:
     """Tier units per (report_date, product) at the latest snapshot of each
-    table on or before the report date."""
-    fbo = fbo_by_snapshot(stock_snapshots)
-    fbo_map = snapshot_for_days(spark, stock_snapshots, days)
-    fbo_d = fbo.join(F.broadcast(fbo_map), "snapshot_date").drop("snapshot_date")
-    own = own_by_snapshot(own_stock, settings)
-    own_map = snapshot_for_days(spark, own_stock, days)
-    own_d = own.join(F.broadcast(own_map), "snapshot_date").drop("snapshot_date")
+    table on or before the report date. Only those snapshots are summed."""
+    fbo_map = F.broadcast(snapshot_for_days(spark, stock_snapshots, days))
+    fbo = fbo_by_snapshot(stock_snapshots.join(fbo_map, "snapshot_date", "left_semi"))
+    fbo_d = fbo.join(fbo_map, "snapshot_date").drop("snapshot_date")
+    own_map = F.broadcast(snapshot_for_days(spark, own_stock, days))
+    own = own_by_snapshot(own_stock.join(own_map, "snapshot_date", "left_semi"), settings)
+    own_d = own.join(own_map, "snapshot_date").drop("snapshot_date")
     return fbo_d.join(own_d, ["report_date", "product_id"], "full")
 
 
@@ -346,6 +346,15 @@ def report_spine(spark: SparkSession, folder: str, settings: ReportSettings = DE
     )
 
 
+def cluster_stock(stock_snapshots: DataFrame, cluster_tree: DataFrame, as_of: str) -> DataFrame:
+    """Marketplace stock per (product, cluster) at the latest snapshot on or before ``as_of``."""
+    latest = warehouse_stock(latest_on_or_before(stock_snapshots, as_of), cluster_tree)
+    return latest.groupBy(F.col("sku").cast("string").alias("product_id"), "cluster").agg(
+        F.sum("free_to_sell").cast("bigint").alias("fbo_available"),
+        F.sum("promised").cast("bigint").alias("fbo_inbound"),
+    )
+
+
 def cluster_plan(spark: SparkSession, facts: DataFrame, products: DataFrame, stock_snapshots: DataFrame,
                  cluster_tree: DataFrame, report_date: str,
                  settings: ReportSettings = DEFAULT) -> DataFrame:
@@ -354,11 +363,7 @@ def cluster_plan(spark: SparkSession, facts: DataFrame, products: DataFrame, sto
     demand = cluster_demand(spark, facts, [report_date], settings).select(
         "product_id", F.col("cluster").alias("cluster_key"), "velocity"
     )
-    wh = warehouse_stock(stock_snapshots, cluster_tree)
-    stock = latest_on_or_before(wh, report_date).groupBy("sku", "cluster").agg(
-        F.sum("free_to_sell").cast("bigint").alias("fbo_available"),
-        F.sum("promised").cast("bigint").alias("fbo_inbound"),
-    ).select(F.col("sku").cast("string").alias("product_id"), "cluster", "fbo_available", "fbo_inbound")
+    stock = cluster_stock(stock_snapshots, cluster_tree, report_date)
     clusters = cluster_names(cluster_tree)
     spine = products.select("product_id").crossJoin(clusters).withColumn(
         "cluster_key", F.upper(F.col("cluster"))

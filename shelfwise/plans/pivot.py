@@ -31,12 +31,16 @@ AMOUNT = "decimal(30,6)"
 
 @dataclass(frozen=True)
 class PivotSpec:
-    """rows, cols: dimension columns; sums/counts: measures; ratios: name ->
+    """rows, cols: dimension columns; sums, means, lows, highs: measure columns
+    to add up, average, or take the smallest or largest value of; ratios: name ->
     (numerator measure, denominator measure) evaluated on sums per level."""
 
     rows: tuple[str, ...]
     cols: tuple[str, ...]
     sums: tuple[str, ...] = ()
+    means: tuple[str, ...] = ()
+    lows: tuple[str, ...] = ()
+    highs: tuple[str, ...] = ()
     count_name: str | None = "line_count"
     ratios: dict = field(default_factory=dict)
 
@@ -74,6 +78,9 @@ def pivot_levels(rows: DataFrame, spec: PivotSpec = ORDER_PIVOT) -> DataFrame:
     r, c = list(spec.rows), list(spec.cols)
     sets = [r[:i] + c for i in range(len(r), -1, -1)]
     aggs = [F.sum(m).alias(f"{m}_sum") for m in spec.sums]
+    aggs += [F.avg(m).alias(f"{m}_avg") for m in spec.means]
+    aggs += [F.min(m).alias(f"{m}_min") for m in spec.lows]
+    aggs += [F.max(m).alias(f"{m}_max") for m in spec.highs]
     if spec.count_name:
         aggs.append(F.count(F.lit(1)).cast("bigint").alias(spec.count_name))
     level = sum((1 - F.grouping(d) for d in r[1:]), 1 - F.grouping(r[0])) if r else F.lit(0)

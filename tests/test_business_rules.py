@@ -132,6 +132,17 @@ def test_unit_economics_example(spark):
     assert (r["gross_margin"], r["net_margin"]) == (Decimal("0.4787"), Decimal("0.4087"))
 
 
+def test_pivot_mean_smallest_and_largest(spark):
+    rows = spark.createDataFrame([("north", "new", "2025-09", 2.0), ("north", "new", "2025-09", 4.0),
+                                  ("north", "done", "2025-09", 9.0), ("north", "done", "2025-09", None)],
+                                 "cluster string, status string, month string, price double")
+    spec = pivot.PivotSpec(rows=("cluster", "status"), cols=("month",), means=("price",), lows=("price",), highs=("price",))
+    got = {(r["level"], r["status"]): (r["price_avg"], r["price_min"], r["price_max"], r["line_count"])
+           for r in pivot.pivot_levels(rows, spec).collect()}
+    assert got == {(2, "new"): (3.0, 2.0, 4.0, 2), (2, "done"): (9.0, 9.0, 9.0, 2),
+                   (1, None): (5.0, 2.0, 9.0, 4), (0, None): (5.0, 2.0, 9.0, 4)}
+
+
 def test_ratio_of_sums_at_every_level(spark):
     rows = spark.createDataFrame(
         [("A", "x", "m", Decimal(10), 100), ("A", "y", "m", Decimal(30), 100), ("B", "x", "m", Decimal(0), 200)],

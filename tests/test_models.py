@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.simulation import SIM_SCHEMA
+from shelfwise.operators.simulation import SCHEMA, supply_clusters
 from shelfwise.plans import dashboards, demand, forecast
 from shelfwise.plans.orders import is_live, load_facts
 from shelfwise.functions import numbers
@@ -17,26 +18,38 @@ from shelfwise.functions import numbers
 
 def test_forecast_beats_velocity_on_held_out_month(spark):
     import os
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     facts = load_facts(spark, folder)
-    fc = forecast.median_forecast(spark, facts, "2025-08-31", 30)
+    fc = forecast.level_forecast(spark, facts, "2025-08-31", 30)
     products = fc.select("product_id").distinct()
     actual = forecast.dense_daily_units(spark, facts, products, "2025-09-01", "2025-09-30")
     base = demand.summarize(spark, facts, ["2025-08-31"]).select("product_id", "velocity")
     j = actual.join(fc, ["product_id", "day"]).join(base, "product_id", "left").fillna(0, subset=["velocity"])
     r = j.agg(F.sum(F.abs(F.col("units") - F.col("forecast_units"))).alias("model"),
               F.sum(F.abs(F.col("units") - F.col("velocity"))).alias("base"),
+              F.sum("units").alias("sold"), F.sum("forecast_units").alias("expected"),
               F.count(F.lit(1)).alias("n"), F.min("forecast_units").alias("lo")).first()
     assert r["n"] == products.count() * 30
     assert r["lo"] >= 0
     assert r["model"] <= r["base"]
+    assert abs(r["expected"] - r["sold"]) <= 0.2 * r["sold"]
+
+
+def test_forecast_level_by_hand(spark):
+    facts = spark.createDataFrame(
+        [(dt.date(2025, 8, 29), "p", 8), (dt.date(2025, 8, 31), "p", 2), (dt.date(2025, 9, 1), "p", 99),
+         (dt.date(2025, 5, 1), "gone", 5), (dt.date(2025, 8, 31), "back", -3)], "day date, product_id string, units long")
+    got = {(r["product_id"], r["day"]): r["forecast_units"]
+           for r in forecast.level_forecast(spark, facts, "2025-08-31", 2, half_life=1).collect()}
+    days = [dt.date(2025, 9, 1), dt.date(2025, 9, 2)]
+    assert got == {**{("p", d): pytest.approx((2 + 8 / 4) / (1 + 1 / 2 + 1 / 4)) for d in days}, **{("back", d): 0.0 for d in days}}
 
 
 def test_spend_response_matches_least_squares(spark):
     days = [dt.date(2025, 9, d) for d in range(1, 8)]
     spend = [0, 100, 200, 0, 300, 50, 0]
-    units = [3, 5, 8, 2, 11, 4, 3]
-    facts = spark.createDataFrame([(d, "p", u) for d, u in zip(days, units)], "day date, product_id string, units long")
+    units = [3, 5, 8, 0, 11, 4, 3]  # nothing is sold or advertised on the fourth day
+    facts = spark.createDataFrame([(d, "p", u) for d, u in zip(days, units) if u], "day date, product_id string, units long")
     search = spark.createDataFrame([(d, "p", float(s), 0.0) for d, s in zip(days, spend) if s],
                                    "day date, sku string, money_spent double, money_spent_cpc double")
     template = spark.createDataFrame([], "day date, sku string, money_spent double, campaign_id long")
@@ -47,23 +60,29 @@ def test_spend_response_matches_least_squares(spark):
     assert r["organic_units_per_day"] == pytest.approx(intercept)
 
 
-def test_simulation_keeps_stock_balanced(spark):
-    from shelfwise.operators.simulation import order_up_to
-    import pandas as pd
-    rows = pd.DataFrame([{"product_id": "p", "cluster": "c", "velocity": 5, "fbo_available": 30,
-                          "fbo_inbound": 10, "safety_days": 4},
-                         {"product_id": "q", "cluster": "c", "velocity": 0, "fbo_available": 7,
-                          "fbo_inbound": 0, "safety_days": 4}])
-    out = pd.concat(order_up_to(iter([rows]), dt.date(2025, 10, 1), 30, 7))
-    assert list(out.columns) == [c.split()[0] for c in SIM_SCHEMA.split(", ")]
-    p = out[out.product_id == "p"].reset_index(drop=True)
-    assert (p.opening - p.sold == p.closing).all() and (p.closing >= 0).all()
-    orders = {i + 7: o for i, o in enumerate(p.ordered) if o}
-    for i, a in enumerate(p.arrivals):
-        assert a == orders.get(i, 0) + (10 if i == 7 else 0)
-    assert (p.sold.iloc[14:] == 5).all()
-    q = out[out.product_id == "q"]
-    assert (q.closing == 7).all() and (q.ordered == 0).all()
+def test_supply_never_exceeds_own_stock_and_balances():
+    rows = pd.DataFrame([
+        {"product_id": "p", "cluster": ["a", "b"], "velocity": [5, 2], "fbo_available": [30, 0], "fbo_inbound": [10, 0],
+         "safety_days": [4, 4], "own_ready": 20, "own_coming": 6},
+        {"product_id": "q", "cluster": ["a", "b"], "velocity": [0, 0], "fbo_available": [7, 0], "fbo_inbound": [0, 0],
+         "safety_days": [4, 4], "own_ready": 9, "own_coming": 0}])
+    out = pd.concat(supply_clusters(iter([rows, rows.head(0)]), dt.date(2025, 10, 1), 60, 7, 10))
+    assert list(out.columns) == [c.split()[0] for c in SCHEMA.split(", ")]
+    assert (out.opening - out.sold == out.closing).all() and (out.closing >= 0).all() and (out.own_stock >= 0).all()
+    p = out[out["product_id"] == "p"]
+    daily = p.groupby("day").agg(moved=("moved", "sum"), own=("own_stock", "first"), bought=("purchased", "first"))
+    own = 20
+    for t, row in enumerate(daily.itertuples()):
+        own += (6 if t == 10 else 0) + (daily.bought.iloc[t - 10] if t >= 10 else 0)
+        assert row.moved <= own
+        own -= row.moved
+        assert own == row.own
+    for cluster, first in (("a", 10), ("b", 0)):
+        c = p[p.cluster == cluster].reset_index(drop=True)
+        assert all(c.arrivals[t] == (first if t == 7 else 0) + (c.moved[t - 7] if t >= 7 else 0) for t in range(60))
+        assert (c.sold.iloc[30:] == c.demand.iloc[30:]).all()
+    q = out[out["product_id"] == "q"]
+    assert (q.moved == 0).all() and (q.purchased == 0).all() and q.cover_days.isna().all()
 
 
 def test_approximate_dashboards_are_close(spark, odd_dir):

@@ -37,8 +37,9 @@ def _scalar_text(v: Column) -> Column:
 
 
 def cell_text(cell: Column, join_sep: str | None = None) -> Column:
-    """Text of a cell: scalar, object or list (first item, or all joined)."""
-    items = F.try_variant_get(cell, "$", "array<variant>")
+    """Text of a cell: scalar, object or list (first item, or all joined).
+    A select cell may hold its list under ``value``."""
+    items = F.coalesce(F.try_variant_get(cell, "$", "array<variant>"), F.try_variant_get(cell, "$.value", "array<variant>"))
     texts = F.transform(items, _scalar_text)
     listed = F.array_join(texts, join_sep) if join_sep is not None else F.try_element_at(texts, F.lit(1))
     return F.when(items.isNotNull(), listed).otherwise(_scalar_text(cell))

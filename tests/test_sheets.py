@@ -14,7 +14,7 @@ RECORDS = [
                                    "f6": 1755705600000}},
     {"record_id": "r2", "fields": {"f1": "plain", "f2": "7", "f3": "yes", "f4": "blue",
                                    "f5": [], "f6": 1755619200000}},
-    {"record_id": "r3", "fields": {"f3": "no"}},
+    {"record_id": "r3", "fields": {"f3": "no", "f4": {"type": 3, "value": [{"text": "green"}]}}},
 ]
 FIELDS = [("f1", "name", 1), ("f2", "price", 2), ("f3", "active", 7), ("f4", "colour", 3),
           ("f5", "tags", 4), ("f6", "day", 5)]
@@ -35,6 +35,7 @@ def test_cells_by_type(spark, scratch):
     assert (rows["r1"]["colour"], rows["r1"]["tags"], rows["r1"]["day"]) == ("red", "x", dt.date(2025, 8, 21))
     assert (rows["r2"]["name"], rows["r2"]["price"], rows["r2"]["active"], rows["r2"]["colour"]) == (
         "plain", 7.0, True, "blue")
+    assert rows["r3"]["colour"] == "green"
     assert rows["r2"]["tags"] is None and rows["r3"]["active"] is False and rows["r3"]["price"] is None
 
 

@@ -10,8 +10,11 @@ How it runs:
    with the most shared member of each eighth of the bucket (by a hash of the
    id), never with all others. A member shared by many buckets is the text
    that the others were edited from, so it links to them;
-3. each pair is confirmed on the full shingle sets;
-4. links are joined into components.
+3. each pair is confirmed on the full shingle sets and links are joined into
+   components;
+4. members of a bucket that still lie in different components are compared
+   through their rarest shingles, which misses no similar pair, and what is
+   confirmed joins their components.
 
 With 32 bands of 4 bins, two sets at the threshold of 0.75 miss each other in
 all bands with a probability of 5 in a million.
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.arrow_text import mix, shingle_sets, text_slices
 from shelfwise.llm.components import component_labels
 from shelfwise.llm.one_permutation import BINS, probe_orders, signatures
+from shelfwise.llm.rare_shingles import unlinked_candidates
 from shelfwise.llm.staging import staged
 
 BAND_BINS = 4
@@ -67,11 +71,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part["doc_id"], pa.ListArray.from_arrays(pa.array(starts), pa.array(values))], names=["doc_id", "shingles"])
 
 
-def _star_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (low, high) of nodes that share a bucket: each with the bucket's centres."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """(bucket, doc_id, members) for each node of every bucket with several ones."""
     rows = nodes.select(F.explode("buckets").alias("bucket"), "doc_id")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = staged(rows.join(shared, "bucket"), "buckets")
+    return staged(rows.join(shared, "bucket"), "buckets")
+
+
+def _star_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (low, high) of nodes that share a bucket: each with the bucket's centres."""
     fame = members.groupBy("doc_id").agg(F.sum("members").alias("fame"))
     ranked = members.select("bucket", "doc_id").join(fame, "doc_id")
     place = F.struct("fame", (-F.col("doc_id")).alias("order"), "doc_id")
@@ -83,6 +91,27 @@ def _star_pairs(nodes: DataFrame) -> DataFrame:
         F.least("centre", "doc_id").alias("low"), F.greatest("centre", "doc_id").alias("high")).distinct()
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (low, high) whose full shingle sets are similar."""
+    lows = sets.select(F.col("doc_id").alias("low"), F.col("shingles").alias("low_set"))
+    highs = sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("high_set"))
+    common = F.size(F.array_intersect("low_set", "high_set"))
+    both = F.size("low_set") + F.size("high_set")
+    return pairs.join(lows, "low").join(highs, "high").where(
+        100 * common >= SIMILAR_PERCENT * (both - common)).select("low", "high")
+
+
+def _joined_components(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` after all similar members of a bucket have come into one component."""
+    labelled = members.select("bucket", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    apart = labelled.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    still = labelled.join(apart, "bucket", "left_semi").select("doc_id", "component").distinct()
+    open_sets = staged(sets.join(still, "doc_id").withColumn("set_key", F.xxhash64("shingles")).dropDuplicates(["doc_id", "set_key"]), "open_sets")
+    found = _confirmed(unlinked_candidates(open_sets, SIMILAR_PERCENT), open_sets)
+    return component_labels(labels.select(F.col("component").alias("low"), F.col("node").alias("high")).unionByName(found))
+
+
 def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids``, and about one in sixteen others.
 
@@ -122,16 +151,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     usable = described.where("doc_id is not null and set_key is not null")
     classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     first = usable.join(classes, "set_key").where("doc_id = node")
-    pairs = staged(_star_pairs(first.select("doc_id", "buckets").dropDuplicates(["doc_id", "buckets"])), "pairs")
+    members = _bucket_members(first.select("doc_id", "buckets").dropDuplicates(["doc_id", "buckets"]))
+    pairs = staged(_star_pairs(members), "pairs")
     ends = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
     sets = staged(_probably_in(texts, staged(ends, "ends")).mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
-    lows = sets.select(F.col("doc_id").alias("low"), F.col("shingles").alias("low_set"))
-    highs = sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("high_set"))
-    common = F.size(F.array_intersect("low_set", "high_set"))
-    both = F.size("low_set") + F.size("high_set")
-    links = pairs.join(lows, "low").join(highs, "high").where(
-        100 * common >= SIMILAR_PERCENT * (both - common)).select("low", "high")
-    found = described.join(classes, "set_key", "left").join(component_labels(links).withColumnRenamed("node", "linked"),
+    labels = _joined_components(members, sets, component_labels(_confirmed(pairs, sets)))
+    found = described.join(classes, "set_key", "left").join(labels.withColumnRenamed("node", "linked"),
                                                           F.col("node") == F.col("linked"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),

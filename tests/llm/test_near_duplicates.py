@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from shelfwise.llm.arrow_text import shingle_sets
 from shelfwise.llm.components import component_labels
-from shelfwise.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from shelfwise.llm.near_duplicates import BAND_BINS, near_duplicate_groups, without_near_duplicates
 from shelfwise.llm.one_permutation import probe_orders, signatures
 
 
@@ -79,3 +81,37 @@ def test_signatures_agree_as_often_as_sets_do():
             both = signatures([one, np.sort(other)], probe_orders())
             shares.append((both[0] == both[1]).mean() - len(np.intersect1d(one, other)) / len(values))
         assert abs(np.mean(shares)) < 0.05
+
+
+def band_values(texts: list[str]) -> np.ndarray:
+    """Per text and band of the signature, the values whose texts meet in a bucket."""
+    return signatures(shingle_sets(pa.array(texts)), probe_orders()).reshape(len(texts), -1, BAND_BINS)
+
+
+def pair_in_a_crowd() -> dict[int, str]:
+    """Two similar texts that meet only in buckets full of texts unlike both but like each other."""
+    draw = random.Random(5)
+
+    def words(count: int) -> list[str]:
+        return [f"w{draw.randrange(10**9)}" for _ in range(count)]
+
+    pairs = [(common + words(4), common + words(4)) for common in (words(30) for _ in range(4000))]
+    one, other = (band_values([" ".join(p[k]) for p in pairs]) for k in (0, 1))
+    meeting = (one == other).all(axis=2)
+    best = min((n, i) for i, n in enumerate(meeting.sum(axis=1).tolist()) if n)[1]
+    common, crowd = pairs[best][0][:30], []
+    for band in np.flatnonzero(meeting[best]):
+        def meets(tails: list[list[str]], band: int = band) -> list[list[str]]:
+            same = (band_values([" ".join(common + tail) for tail in tails])[:, band] == one[best, band]).all(axis=1)
+            return [tail for tail, met in zip(tails, same.tolist(), strict=True) if met]
+
+        theirs = meets([words(24) for _ in range(2000)])[0]
+        crowd += [" ".join(common + tail) for tail in meets([theirs + words(8) for _ in range(1000)])[:80]]
+    return dict(enumerate([*(" ".join(p) for p in pairs[best]), *crowd]))
+
+
+def test_similar_texts_in_crowded_buckets_are_linked(spark):
+    texts = pair_in_a_crowd()
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert groups[1] == 0
+    assert groups == by_all_pairs(texts)

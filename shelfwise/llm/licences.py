@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm import licence_notices
 from shelfwise.llm.arrow_text import text_slices
 
 #: Known licence sentences by identifier, as the licences' own notices word them.
@@ -55,7 +56,12 @@ RULES = {
     ("reserved",): "LicenseRef-all-rights-reserved",
 }
 
+SENTENCES |= licence_notices.SENTENCES
+RULES |= licence_notices.RULES
+
 _WORD = re.compile(r"[a-z0-9]+")
+#: Words that may stand for ``{name}`` in a known sentence.
+_NAME = r"[^.;]{1,200}?"
 _OPENING_WORDS = 3
 #: A sentence begins a text or line, or follows a mark and a space; its lines may be wrapped.
 _BEGIN = r"(?:(?<![^\n])|(?<=[.!?:;] )|(?<=[#*/] ))"
@@ -73,7 +79,10 @@ class SentenceRules:
     def __init__(self, sentences: dict[str, str], rules: dict[tuple[str, ...], str]):
         gap = r"[^a-zA-Z0-9]+"
         words = {name: normalised(text) for name, text in sentences.items()}
-        self.sentences = sorted(((re.compile(gap.join(w) + _END, re.I), name) for name, w in words.items()),
+        patterns = {name: gap.join(_NAME if part == "{name}" else gap.join(normalised(part))
+                                   for part in re.split(r"(\{name\})", text) if part == "{name}" or normalised(part))
+                    for name, text in sentences.items()}
+        self.sentences = sorted(((re.compile(pattern + _END, re.I), name) for name, pattern in patterns.items()),
                                 key=lambda known: (-len(words[known[1]]), known[1]))
         openings = sorted({gap.join(w[:_OPENING_WORDS]) for w in words.values()})
         self.opening = re.compile(f"{_BEGIN}(?:{'|'.join(openings)})", re.I)

@@ -26,6 +26,19 @@ def test_rules_need_their_sentences_in_order():
     assert all(names(SENTENCES[rule[0]]) == [licence] for rule, licence in RULES.items() if len(rule) == 1)
 
 
+def test_notices_of_other_common_licences():
+    bsd = [SENTENCES[n].replace("{name}", "Example Works, Inc") for n in ("bsd-use", "bsd-source", "bsd-binary", "bsd-name")]
+    assert names("Copyright 2020 Example. All rights reserved.\n\n" + "\n * ".join(bsd[:3])) == ["BSD-2-Clause"]
+    assert names("Copyright 2020 Example. All rights reserved.\n\n" + "\n3. ".join(bsd)) == ["BSD-3-Clause"]
+    free = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    assert names(free) == ["LGPL-2.1-or-later"]
+    assert names(free.replace("Lesser", "Affero").replace("2.1", "3")) == ["AGPL-3.0-or-later"]
+    assert names(free.replace("Lesser ", "").replace("2.1", "2")) == ["GPL-2.0-or-later"]
+    for notice, licence in (("isc", "ISC"), ("mpl2", "MPL-2.0"), ("cc0", "CC0-1.0"), ("unlicense", "Unlicense")):
+        assert names(SENTENCES[notice]) == [licence]
+    assert names("Licensed under CC BY-SA 4.0.") == ["CC-BY-SA-4.0"]
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "x\nLicensed under CC BY-NC 4.0.", "a")] * 2 + [(2, None, "a"), (None, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, licences string")

@@ -63,8 +63,11 @@ _WORD = re.compile(r"[a-z0-9]+")
 #: Words that may stand for ``{name}`` in a known sentence.
 _NAME = r"[^.;]{1,200}?"
 _OPENING_WORDS = 3
-#: A sentence begins a text or line, or follows a mark and a space; its lines may be wrapped.
-_BEGIN = r"(?:(?<![^\n])|(?<=[.!?:;] )|(?<=[#*/] ))"
+#: Spaces and comment marks may stand before a sentence; its lines may be wrapped.
+_BEFORE = frozenset(" \t\r\f\v\u00a0#*/;%!<>|\"'-")
+_BEGIN = r"(?<![^\s#*/;%!<>|\"'-])"
+#: Within a line, a sentence follows the end of another one or a comment mark, and a space.
+_BREAK = re.compile(r"(?:[.!?:;#*/]|--)[\"']*\s")
 _END = r"(?=[\"')\]]*(?:[.!?:;]|\s*\n|\s*\Z))"
 
 
@@ -73,6 +76,14 @@ def normalised(sentence: str) -> list[str]:
     return _WORD.findall(sentence.lower())
 
 
+def _begins_sentence(text: str, start: int) -> bool:
+    """Whether only spaces and comment marks part ``start`` from a line's start or a sentence's end."""
+    at = start
+    while at and text[at - 1] in _BEFORE:
+        at -= 1
+    return at == 0 or text[at - 1] == "\n" or _BREAK.search(text, at - 1, start) is not None
+
+
 class SentenceRules:
     """Maps sentences to identifiers and matches their sequence against ordered rules."""
 
@@ -92,6 +103,8 @@ class SentenceRules:
         """(identifier, start, end) of every known sentence, in order."""
         found = []
         for opening in self.opening.finditer(text):
+            if not _begins_sentence(text, opening.start()):
+                continue
             for sentence, name in self.sentences:
                 if match := sentence.match(text, opening.start()):
                     found.append((name, match.start(), match.end()))

@@ -39,6 +39,13 @@ def test_notices_of_other_common_licences():
     assert names("Licensed under CC BY-SA 4.0.") == ["CC-BY-SA-4.0"]
 
 
+def test_sentences_begin_after_spaces_and_comment_marks():
+    for before in ("  ", "\t", "x\n    ", "   # ", "//  ", "-- ", ";; ", "<!-- ", " *   ", "2020 Example.  ", "2020 Example.\t", "x = 1  # "):
+        assert names(f"{before}Licensed under the MIT License.") == ["MIT"], before
+    for before in ("It is ", "It is  ", "not-", "either - "):
+        assert names(f"{before}Licensed under the MIT License.") == [], before
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "x\nLicensed under CC BY-NC 4.0.", "a")] * 2 + [(2, None, "a"), (None, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, licences string")

@@ -2,8 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 They miss an entity that comes again in another spelling, such as a phone
-number without its plus sign. So each document's remaining tokens with a digit
-form a conditional random field with the spans that patterns found: neighbours
+number without its plus sign. So each document's remaining tokens with a digit,
+and those that repeat the account of an e-mail address found in it, form a
+conditional random field with the spans that patterns found: neighbours
 share potentials, and so do tokens far apart that repeat or resemble each
 other. Loopy belief propagation passes messages both ways along these links
 until labels settle; tokens that come out as an entity are added.
@@ -38,6 +39,11 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _MARKED = re.compile(r"[0-9@]")
 #: Tokens with a digit; a number may be written in up to five groups.
 _TOKEN = re.compile(r"\(?[0-9]++(?:[ ().-]{1,2}[0-9]++){1,4}(?![\w@])|[\w.%+-]*[0-9][\w.%+-]*")
+_WORD = re.compile(r"\w(?:[\w.%+-]*\w)?")
+#: Accounts of offices, not people; in a text they are ordinary words.
+_OFFICES = frozenset("""abuse accounts admin administrator billing booking bookings careers contact customerservice editor enquiries events
+    feedback finance hello helpdesk hostmaster inquiries legal marketing media member members newsletter noreply office order orders
+    postmaster press privacy reception register sales security service services staff subscribe support webmaster welcome""".split())
 
 Span = tuple[int, int, int]  # start, kind, end: sorts by start, then by kind as listed
 
@@ -81,9 +87,14 @@ def pattern_spans(text: str) -> list[Span]:
 def _tokens(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
     """(start, end, label) of the nodes: found spans, and tokens (label 0) outside them."""
     nodes, at = [], 0
+    accounts = {_likeness(text[start:end]) for start, kind, end in spans if kind == 0} - _OFFICES - {None}
+    accounts = {a for a in accounts if not re.search("[0-9]", a)}
     for start, kind, end in [*spans, (len(text), -1, len(text))]:
         if start > at:
-            nodes += [(m.start(), m.end(), 0) for m in _TOKEN.finditer(text, at, start)]
+            tokens = [(m.start(), m.end(), 0) for m in _TOKEN.finditer(text, at, start)]
+            if accounts:
+                tokens += [(m.start(), m.end(), 0) for m in _WORD.finditer(text, at, start) if _likeness(m.group()) in accounts]
+            nodes += sorted(tokens)
         if kind >= 0:
             nodes.append((start, end, kind + 1))
         at = max(at, end)
@@ -104,11 +115,15 @@ def _likeness(token: str) -> str | None:
 
 
 def _links(text: str, nodes: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Each token with the one before it that it resembles; never all pairs."""
+    """Each token with a found span that it resembles, or else with the token before it; never all pairs."""
+    keys = [_likeness(text[start:end]) for start, end, _ in nodes]
+    found = {keys[i]: i for i in range(len(nodes) - 1, -1, -1) if nodes[i][2]}
     last: dict[str, int] = {}
     links = []
-    for i, (start, end, _) in enumerate(nodes):
-        if key := _likeness(text[start:end]):
+    for i, key in enumerate(keys):
+        if key and key in found and not nodes[i][2]:
+            links.append((found[key], i))
+        elif key:
             if key in last:
                 links.append((last[key], i))
             last[key] = i

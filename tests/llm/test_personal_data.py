@@ -46,6 +46,14 @@ def test_other_spellings_are_added():
     assert find_spans("Order 12345678 and 12345678 again, since 2020", Potentials({})) == ([], [])
 
 
+def test_accounts_without_digits_are_added():
+    text = "Write to jo.smith@mail.example. Only jo.smith knows, and Jo_Smith or josmith too; jo.smithers does not."
+    found, added = find_spans(text, Potentials({}))
+    assert [text[s:e] for s, _, e in found] == ["jo.smith@mail.example"]
+    assert [(k, text[s:e]) for s, k, e in added] == [(0, "jo.smith"), (0, "Jo_Smith"), (0, "josmith")]
+    assert find_spans("Please contact us at contact@mail.example", Potentials({}))[1] == []
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "mail a.b1@c.example or 10.0.0.1", 31), (1, "mail a.b1@c.example or 10.0.0.1", 31), (2, None, None), (None, "", 0), (3, "12 " * 40_000, 120_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")

@@ -17,6 +17,7 @@ from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.personal_data import find_personal_data
 from shelfwise.llm.quality import score_quality
 from shelfwise.llm.sentence_pieces import decode_pieces, encode_pieces
+from shelfwise.llm.sharding import shard_documents
 from shelfwise.llm.token_counts import token_counts
 from shelfwise.llm.vector_search import nearest_vectors
 
@@ -86,3 +87,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, digest and spans of the personal data in every document."""
     return find_personal_data(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, size, text_crc32, law, shard, slot and grown_shard of every document.
+
+    The shards have as many rows as each other, but for one. With one more
+    shard every document would be dealt anew, so ``grown_shard`` is null.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"))
+    return shard_documents(docs).select("*", F.lit(None).cast("int").alias("grown_shard"))

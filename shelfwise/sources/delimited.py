@@ -1,84 +1,67 @@
 """Delimited uploads whose separator, encoding and header offset are unknown.
 
-1. **Lines.** Every file is read line by line, split across tasks, and stored
-   with the place of each line in its file, so that later steps see the same
-   lines in the same order.
-2. **Layout.** Over all lines of a file, the separator is the one that most
-   lines hold equally often outside quotes. The header is the first line with
-   that number of fields; whatever stands above it is a title. A file that is
-   not valid UTF-8 is read in an eight-bit encoding.
-3. **Rows.** Lines below the header become rows. A line with another number of
-   fields is rejected together with its file, which includes cells with line
-   breaks inside. Cells that stand for "no value" become null, and a column
-   becomes numeric when all its other cells are plain numbers.
-
-Only the distinct layouts are collected, not the files or their lines.
+1. **Records.** ``shelfwise.sources.records`` reads every file as records, many
+   tasks to a file, whatever its encoding.
+2. **Layout.** Per file, the separator and number of fields that most records
+   share outside quotes, from the first such record on. That one is the header;
+   whatever stands above it is a title.
+3. **Rows.** Records below the header become rows. Cells that stand for "no value"
+   become null. Columns take their declared type, or become numeric when all
+   their cells are plain numbers.
+
+What fits no row is returned as a reject with its file, line and reason. Only the
+distinct layouts are collected, not the files or their records.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import scratch_path
+from shelfwise.sources.records import read_records, stored, without_quoted_cells
 
 SEPARATORS = (",", ";", "\t", "|")
-NO_VALUE = ("", "null", "n/a", "nan")
+NO_VALUE = ("", "NULL", "null", "N/A", "n/a", "NA", "na")
 #: Codes with leading zeros or more digits than a double holds stay text.
 NUMBER = r"^-?(0|[1-9][0-9]{0,14})(\.[0-9]+)?$"
+NOT_A_NUMBER = ("nan", "NaN")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+class Uploads(NamedTuple):
+    """What a folder of uploads holds."""
 
+    rows: DataFrame  #: the typed rows, each with its file as ``_source``
+    rejects: DataFrame  #: _source, line, reason and raw text of what fits no row
+    files: DataFrame  #: file, encoding, sep, fields, header and header_line
 
-def _fields(line: Column, sep: Column) -> Column:
+
+def _fields(bare: Column, sep: Column) -> Column:
     """The number of fields: separators outside quoted cells, plus one."""
-    bare = F.regexp_replace(line, '"[^"]*"', "")
     return F.length(bare) - F.length(F.replace(bare, sep, F.lit(""))) + 1
 
 
-def _eight_bit(raw: Column, encoding: str) -> Column:
-    """Text of bytes in any encoding with one byte per letter."""
-    upper = bytes(range(128, 256))
-    return F.translate(F.decode(raw, "ISO-8859-1"), upper.decode("latin-1"), upper.decode(encoding, "replace"))
-
-
-def upload_lines(spark: SparkSession, folder: str, encoding: str = "windows-1251") -> DataFrame:
-    """file, place and text of every line that is not blank, in all files below ``folder``."""
-    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start").alias("block"),
-                 F.monotonically_increasing_id().alias("line")).alias("place"),
-        F.col("value").cast("binary").alias("raw"),
-        F.is_valid_utf8("value").alias("utf8"),
-    )
-    lines = _stored(lines, "upload-lines")
-    files = lines.groupBy("file").agg(F.bool_and("utf8").alias("utf8"))
-    text = F.when(F.col("utf8"), F.decode("raw", "UTF-8")).otherwise(_eight_bit(F.col("raw"), encoding))
-    return lines.drop("utf8").join(files, "file").select(
-        "file", "place", F.regexp_replace(text, "^\ufeff", "").alias("text")).where(F.trim("text") != "")
-
-
-def layouts(lines: DataFrame, separators: Sequence[str] = SEPARATORS) -> DataFrame:
-    """Per file: separator, number of fields, header and the header's place.
+def layouts(records: DataFrame, separators: Sequence[str] = SEPARATORS) -> DataFrame:
+    """Per file: encoding, separator, number of fields, header and the header's line.
 
-    A separator counts if at least a quarter of the lines agree on it; a file
-    without one has a single column.
+    A separator counts if, from the first record with its number of fields on,
+    at least half of the lines have that number. Of several, the one that splits
+    off most cells is taken, where lines below that do not fit weigh heavily
+    against it: a pattern of the title lines ends with them. A file without a
+    separator has a single column.
     """
-    total = lines.groupBy("file").agg(F.count("*").alias("total"))
-    tried = lines.withColumn("sep", F.explode(F.array(*map(F.lit, separators))))
-    shapes = tried.groupBy("file", "sep", _fields(F.col("text"), F.col("sep")).alias("fields")).agg(
-        F.count("*").alias("agree"), F.min("place").alias("header_place"), F.min_by("text", "place").alias("header"))
-    splits = (F.col("fields") > 1) & (4 * F.col("agree") >= F.col("total"))
-    best = F.max_by(F.struct("sep", "fields", "header", "header_place"),
-                    F.struct(splits, F.when(~splits, -F.col("fields")), "agree", "fields", "sep"))
-    return shapes.join(total, "file").groupBy("file").agg(best.alias("best")).select("file", "best.*")
+    ends = records.groupBy("file").agg(F.max(F.col("line") + F.col("lines") - 1).alias("end"))
+    tried = records.withColumn("bare", without_quoted_cells(F.col("text"))).withColumn("sep", F.explode(F.array(*map(F.lit, separators))))
+    shapes = tried.groupBy("file", "encoding", "sep", _fields(F.col("bare"), F.col("sep")).alias("fields")).agg(
+        F.count("*").alias("agree"), F.sum("lines").alias("covered"), F.min("line").alias("header_line"), F.min_by("text", "line").alias("header"))
+    share = F.col("covered") / (F.col("end") - F.col("header_line") + 1)
+    splits = (F.col("fields") > 1) & (share >= 0.5)
+    best = F.max_by(F.struct("sep", "fields", "header", "header_line"),
+                    F.struct(splits, F.when(~splits, -F.col("fields")), F.col("agree") * (F.col("fields") - 1) * F.pow(share, F.lit(16)), "agree", "sep"))
+    return shapes.join(ends, "file").groupBy("file", "encoding").agg(best.alias("best")).select("file", "encoding", "best.*")
 
 
 def column_names(header: str, sep: str) -> list[str]:
@@ -92,39 +75,58 @@ def column_names(header: str, sep: str) -> list[str]:
     return names
 
 
-def _cell(value: Column) -> Column:
-    return F.when(~F.lower(F.trim(value)).isin(*NO_VALUE), value)
-
-
 def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast each column whose values are all plain numbers to double."""
+    """Casts each of ``columns`` whose values are all plain numbers to double."""
     cells = {c: F.trim(F.col(f"`{c}`")) for c in columns}
-    numeric = df.agg(*[F.bool_and(v.rlike(NUMBER)).alias(str(i)) for i, v in enumerate(cells.values())]).first()
-    return df.select("_source", *[
-        (v.cast("double") if numeric[i] else F.col(f"`{c}`")).alias(c) for i, (c, v) in enumerate(cells.items())])
+    plain = {c: F.when(~v.isin(*NOT_A_NUMBER), v) for c, v in cells.items()}
+    numeric = df.agg(F.lit(0), *[F.bool_and(v.rlike(NUMBER)).alias(str(i)) for i, v in enumerate(plain.values())]).first()[1:]
+    casts = {c: plain[c].try_cast("double") for c, is_number in zip(columns, numeric, strict=True) if is_number}
+    return df.select(*[casts.get(c, F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
-def ingest(spark: SparkSession, folder: str, encoding: str = "windows-1251") -> tuple[DataFrame, DataFrame]:
-    """(typed rows of every file, rejected lines), each with its file as ``_source``.
+def ingest(spark: SparkSession, folder: str, types: Mapping[str, str] | None = None, keys: Sequence[str] = (),
+           eight_bit: str = "windows-1251") -> Uploads:
+    """The rows, rejects and layouts of all files below ``folder``.
 
-    ``encoding`` is that of files that are not UTF-8; it must have one byte per
-    letter. Rows without any value are left out. Columns that a file lacks are null.
+    ``types`` declares columns (name to SQL type); a row with a cell that is no
+    such value is rejected. The other columns' types follow from their values.
+    In the columns of ``keys``, only an empty cell means "no value". ``eight_bit``
+    is the encoding of files that are neither UTF-8 nor Chinese. Rows without any
+    value are left out, and columns that a file lacks are null.
     """
-    lines = upload_lines(spark, folder, encoding)
-    found = _stored(layouts(lines), "upload-layouts")
-    body = lines.join(found, "file").where(F.col("place") > F.col("header_place"))
-    whole = _fields(F.col("text"), F.col("sep")) == F.col("fields")
-    rejects = body.where(~whole).select(F.col("file").alias("_source"), F.col("text").alias("raw"))
-    rows = None
-    for layout in found.select("sep", "header").distinct().collect():
+    types = types or {}
+    records = read_records(spark, folder, eight_bit)
+    files = stored(layouts(records), "layouts")
+    body = records.drop("encoding").join(files, "file").where(F.col("line") > F.col("header_line"))
+    bare = without_quoted_cells(F.col("text"))
+    body = body.withColumn("fits", ~bare.rlike(r'(^|[,;\t|])"') & (_fields(bare, F.col("sep")) == F.col("fields")))
+    rejects = body.where(~F.col("fits")).select(F.col("file").alias("_source"), "line", F.concat(F.lit("does not fit "), "fields", F.lit(" columns")).alias("reason"),
+                             F.col("text").alias("raw"))
+    body, rows = body.where("fits"), None
+    for layout in files.select("sep", "header").distinct().collect():
         names = column_names(layout["header"], layout["sep"])
         schema = ", ".join(f"c{i} string" for i in range(len(names)))
-        cells = F.from_csv("text", schema, {"sep": layout["sep"], "escape": '"'})
+        parsed = F.from_csv("text", schema, {"sep": layout["sep"], "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
         same = (F.col("sep") == layout["sep"]) & (F.col("header") == layout["header"])
-        part = body.where(whole & same).select(F.col("file").alias("_source"), cells.alias("cells")).select(
-            "_source", *[_cell(F.col(f"cells.c{i}")).alias(name) for i, name in enumerate(names)])
+        cells = [F.when(~F.col(f"cells.c{i}").isin(*([""] if name in keys else NO_VALUE)), F.col(f"cells.c{i}")).alias(name)
+                 for i, name in enumerate(names)]
+        part = body.where(same).select(F.struct("file", "line", "text").alias("_record"), parsed.alias("cells")).select("_record", *cells)
         part = part.where(F.coalesce(*[F.col(f"`{name}`") for name in names]).isNotNull())
         rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
     if rows is None:
         raise ValueError(f"no readable delimited files under {folder}")
-    return infer_types(rows, [c for c in rows.columns if c != "_source"]), rejects
+
+    declared = {c: F.trim(F.col(f"`{c}`")).try_cast(t) if t != "string" else F.col(f"`{c}`") for c, t in types.items() if c in rows.columns}
+    wrong = [F.when(F.col(f"`{c}`").isNotNull() & v.isNull(), f"{c} is no {types[c]}") for c, v in declared.items()]
+    reason = F.concat_ws(", ", *wrong) if wrong else F.lit("")
+    rejects = rejects.unionByName(rows.where(reason != "").select(
+        F.col("_record.file").alias("_source"), "_record.line", reason.alias("reason"), F.col("_record.text").alias("raw")))
+    columns = [c for c in rows.columns if c != "_record"]
+    rows = rows.where(reason == "").select(F.col("_record.file").alias("_source"), *[declared.get(c, F.col(f"`{c}`")).alias(c) for c in columns])
+    return Uploads(infer_types(rows, [c for c in columns if c not in types]), rejects, files)
+
+
+def load_uploads(uploads: Uploads, target: str) -> None:
+    """Writes the tables ``rows``, ``rejects`` and ``files`` below ``target``."""
+    for name, table in uploads._asdict().items():
+        table.write.parquet(f"{target}/{name}")

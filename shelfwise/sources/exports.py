@@ -1,7 +1,8 @@
 """Marketplace export files (semicolon CSV) to the stored-table schema.
 
-Every cell is read as text (a declared all-string schema, no inference),
-the byte-order mark is dropped by the reader, and the export's headers —
+Files are read as records by ``shelfwise.sources.records``, so that a large
+export with line breaks in its cells is still shared out among many tasks, in
+UTF-8 or another encoding. Every cell is text, and the export's headers —
 written in the seller's or the marketplace's language — are resolved to
 our column names through an alias table: an exact, case-insensitive match
 first, then (for the ledger) a match on a header that contains the alias.
@@ -9,18 +10,21 @@ A missing key column fails the batch before anything is written. Columns
 are renamed by position, so raw headers with dots or duplicate case do not
 break the read.
 
-Each row gets the export's ``batch_id`` and a ``row_no`` that follows the
-file order, so "first row per key" is well defined when the batch is loaded
+Each row gets the export's ``batch_id`` and, as ``row_no``, its line in the
+file, so "first row per key" is well defined when the batch is loaded
 into a stored table.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.records import read_records
+
 # Header aliases of the order export: our column -> headers the export uses.
 ORDER_ALIASES = {
     "order_id": ["订单号", "订单号码"],
@@ -76,22 +80,23 @@ def resolve_headers(headers: Sequence[str], aliases: dict[str, list[str]], requi
 
 
 def read_export(spark: SparkSession, path: str, batch_id: int, aliases: dict[str, list[str]],
-                key: Sequence[str], sep: str = ";", contains: bool = False,
-                encoding: str = "UTF-8") -> DataFrame:
-    """Read one export batch as text columns named by ``aliases``."""
-    reader = (spark.read.option("header", True).option("sep", sep).option("multiLine", True)
-              .option("escape", '"').option("encoding", encoding))
-    headers = reader.csv(path).columns
+                key: Sequence[str], sep: str = ";", contains: bool = False) -> DataFrame:
+    """Read one export file as text columns named by ``aliases``."""
+    records = read_records(spark, path)
+    header = records.orderBy("line").first()
+    if header is None:
+        raise MissingColumnError("the export is empty")
+    headers = next(csv.reader([header["text"]], delimiter=sep))
     positions = resolve_headers(headers, aliases, key, contains)
     raw = [f"c{i}" for i in range(len(headers))]
-    schema = ", ".join(f"{c} string" for c in raw)
-    rows = reader.schema(schema).option("enforceSchema", True).csv(path)
-    named = rows.select(*[F.col(raw[i]).alias(name) for i, name in sorted(positions.items())])
+    cells = F.from_csv("text", ", ".join(f"{c} string" for c in raw), {"sep": sep, "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
+    rows = records.where(F.col("line") > header["line"]).select("line", cells.alias("cells")).select("line", "cells.*")
+    named = rows.select("line", *[F.col(raw[i]).alias(name) for i, name in sorted(positions.items())])
     missing = [c for c in aliases if c not in positions.values()]
     named = named.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
     return named.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
-        (F.monotonically_increasing_id() + 1).alias("row_no"),
+        (F.col("line") - header["line"]).alias("row_no"),
         *aliases.keys(),
     )
 

@@ -52,3 +52,21 @@ def test_ledger_headers_match_by_substring(spark, scratch):
     r = df.first()
     assert (r["shipment_id"], r["total"], r["delivery_hours"]) == ("1-1-1", "-63,50", 30.5)
     assert r["logistics_fee"] is None
+
+
+def test_large_export_is_read_by_many_tasks_in_file_order(spark, scratch):
+    """The first row of a key wins, also where cells have line breaks and a file many blocks."""
+    rows = "".join(f'{i % 700}-1;s;2025-09-01 10:00:00;a;1;"lamp\n{i}";x;1;1;1;c;\n' for i in range(2000))
+    path = write(scratch, "orders.csv", ORDER_CSV.splitlines()[0] + "\n" + rows)
+    whole = read_order_export(spark, path, 1)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for name in before:
+        spark.conf.set(name, "8192")
+    try:
+        split = read_order_export(spark, path, 1)
+        assert split.exceptAll(whole).count() == 0 and split.count() == 2000
+        firsts = {r["order_id"]: r["product_name"] for r in stored_orders(split).collect()}
+        assert firsts == {f"{i}-1": f"lamp\n{i}" for i in range(700)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -47,31 +47,36 @@ def undated_report_days(rows: DataFrame) -> DataFrame:
     return fill_report_days(undated)
 
 
-def template_ads(rows: DataFrame, campaigns: DataFrame, keep_absent: bool = False) -> DataFrame:
-    """The stored template-ad table, one row per (campaign, day, sku).
+def template_rows(rows: DataFrame) -> DataFrame:
+    """Report rows with their day, name and metrics (exact decimals, lacking ones 0).
 
     Dated rows read their day; undated rows get theirs from the even fill,
-    which counts all rows of their report.
-    Rows without sku are dropped. The newest report wins, then the larger
-    position. Metrics are exact decimals; one that a report lacks is 0, or null
-    with ``keep_absent``.
+    which counts all rows of their report. Rows without sku are dropped.
     """
     dated = rows.where(F.col("date").isNotNull()).withColumn("day", dates.ad_report_day("date"))
     gaps = rows.where(F.col("date").isNull()).select("report_id").distinct()
     undated = fill_report_days(rows.join(gaps, "report_id", "left_semi")).where(F.col("date").isNull())
-    all_rows = dated.unionByName(undated).where(F.col("sku").isNotNull())
-    parsed = all_rows.select(
+    return dated.unionByName(undated).where(F.col("sku").isNotNull()).select(
         "campaign_id", "day", "sku", "report_id", "position",
         F.coalesce("title", "search_query").alias("name"),
-        *[F.when(F.col(m).isNotNull() | F.lit(not keep_absent), numbers.locale_decimal(m)).alias(m) for m in TEMPLATE_METRICS],
+        *[numbers.locale_decimal(m).alias(m) for m in TEMPLATE_METRICS],
     )
-    latest = latest_per_key(parsed, ["campaign_id", "day", "sku"], ["report_id", "position"])
+
+
+def with_campaigns(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Template ads with their campaign's title and state."""
     camp = campaigns.select("campaign_id", F.col("title").alias("campaign_title"), "state")
-    return latest.join(camp, "campaign_id", "left").select(
+    return ads.join(camp, "campaign_id", "left").select(
         "campaign_id", "day", "sku", "name", "campaign_title", "state", *TEMPLATE_METRICS, "report_id"
     )
 
 
+def template_ads(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The stored template-ad table, one row per (campaign, day, sku): the
+    newest report wins, then the larger position."""
+    return with_campaigns(latest_per_key(template_rows(rows), ["campaign_id", "day", "sku"], ["report_id", "position"]), campaigns)
+
+
 def load_template_ads(spark: SparkSession, folder: str) -> DataFrame:
     """The stored template-ad table built from the report rows (exact decimals)."""
     return template_ads(read_table(spark, folder, TEMPLATE_AD_ROWS), read_table(spark, folder, AD_CAMPAIGNS))

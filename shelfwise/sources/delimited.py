@@ -22,7 +22,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.records import read_records, stored, without_quoted_cells
+from shelfwise.session import scratch_table
+from shelfwise.sources.records import read_records, without_quoted_cells
 
 SEPARATORS = (",", ";", "\t", "|")
 NO_VALUE = ("", "NULL", "null", "N/A", "n/a", "NA", "na")
@@ -96,7 +97,7 @@ def ingest(spark: SparkSession, folder: str, types: Mapping[str, str] | None = N
     """
     types = types or {}
     records = read_records(spark, folder, eight_bit)
-    files = stored(layouts(records), "layouts")
+    files = scratch_table(layouts(records), "layouts")
     body = records.drop("encoding").join(files, "file").where(F.col("line") > F.col("header_line"))
     bare = without_quoted_cells(F.col("text"))
     body = body.withColumn("fits", ~bare.rlike(r'(^|[,;\t|])"') & (_fields(bare, F.col("sep")) == F.col("fields")))

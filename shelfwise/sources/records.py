@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfwise.session import scratch_path
+from shelfwise.session import scratch_table
 
 #: Quotes further apart than so many lines are strays, not the ends of one cell.
 RECORD_LINES = 10_000
@@ -28,13 +28,6 @@ UTF8, CHINESE = "utf-8", "gb18030"
 _PAIR = r"([\x81-\xFE])[\x40-\x7E\x80-\xFE]"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written below the shared scratch folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def without_quoted_cells(text: Column) -> Column:
     """The record without the cells that are in quotes; quotes inside other cells stay."""
     return F.regexp_replace(F.replace(text, F.lit('""'), F.lit("")), r'(^|[,;\t|])"[^"]*"(?=[,;\t|]|\r?\z)', "$1")
@@ -87,7 +80,7 @@ def read_records(spark: SparkSession, path: str, eight_bit: str = "windows-1251"
     blank lines are left out. Lines that are joined by stray quotes, not by a
     quoted cell between separators, are records of their own.
     """
-    lines = stored(_numbered_lines(spark, path), "lines")
+    lines = scratch_table(_numbered_lines(spark, path), "lines")
     parts = lines.where("cell is not null")
     wide = parts.groupBy("file", "cell").count().where(F.col("count") > RECORD_LINES).select("file", "cell")
     joined = parts.join(wide, ["file", "cell"], "left_anti").groupBy("file", "cell").agg(
@@ -99,7 +92,7 @@ def read_records(spark: SparkSession, path: str, eight_bit: str = "windows-1251"
         joined.where("whole").select("file", F.get("parts", F.lit(0))["line"].alias("line"), F.size("parts").cast("long").alias("lines"), "raw")).unionByName(
         joined.where("not whole").select("file", F.inline("parts")).select("file", "line", one, "raw"))
 
-    encodings = stored(_encodings(lines, eight_bit), "encodings")
+    encodings = scratch_table(_encodings(lines, eight_bit), "encodings")
     records = records.join(encodings, "file")
     text: Column = F.col("raw")
     if encodings.where(F.col("encoding") != UTF8).limit(1).count():  # only then do texts pass through Python

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import dates, keys, numbers
 from shelfwise.plans.orders import ORDER_KEY, load_facts
 from shelfwise.settings import DEFAULT, ReportSettings
-from shelfwise.sources.tables import ORDER_STATUS_EXPORTS, PRODUCTS, TEMPLATE_AD_ROWS, read_table
+from shelfwise.sources.tables import ORDER_LINES, ORDER_STATUS_EXPORTS, PRODUCTS, TEMPLATE_AD_ROWS, read_table
 
 #: Order statuses in the order in which they follow each other.
 STATUS_ORDER = ["等待发货", "运输中", "已送达", "已退回", "已取消"]
@@ -96,3 +96,28 @@ def search_performance(rows: DataFrame, settings: ReportSettings = DEFAULT) -> D
 def search_query_performance(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Spend, revenue and cost per order of every buyer search text."""
     return search_performance(read_table(spark, folder, TEMPLATE_AD_ROWS), settings)
+
+
+def restated_revenue(order_lines: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Per order day and product, revenue as first exported and as it stands now.
+
+    One aggregate per order line takes its first and its newest exported row.
+    Cancelled lines bring nothing. A line counts as changed if its status did.
+    """
+    status = F.coalesce(F.trim("status"), F.lit(""))
+    revenue = F.when(status != settings.cancelled_status, F.coalesce(numbers.plain_decimal("amount"), F.lit(0))).otherwise(F.lit(0))
+    state = F.struct(status.alias("status"), revenue.cast("decimal(18,2)").alias("revenue"), "ordered_at", "product_id")
+    place = F.struct("batch_id", "row_no")
+    lines = order_lines.groupBy(*[k.alias(f"k{i}") for i, k in enumerate(keys.exact_key(*ORDER_KEY))]).agg(
+        F.min_by(state, place).alias("first"), F.max_by(state, place).alias("newest"))
+    day = F.to_date(dates.wall_clock("first.ordered_at"))
+    lines = lines.withColumn("day", day).where(F.col("day").isNotNull())
+    sums = lines.groupBy("day", keys.order_product("first.product_id").alias("product_id")).agg(
+        F.count("*").alias("lines"), F.count_if(F.col("first.status") != F.col("newest.status")).alias("changed"),
+        F.sum("first.revenue").cast("decimal(18,2)").alias("stored_revenue"), F.sum("newest.revenue").cast("decimal(18,2)").alias("current_revenue"))
+    return sums.withColumn("correction", (F.col("current_revenue") - F.col("stored_revenue")).cast("decimal(18,2)"))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Past revenue restated for order lines whose status changed after their first export."""
+    return restated_revenue(read_table(spark, folder, ORDER_LINES))

@@ -134,20 +134,18 @@ def plain_decimal(c, dtype: str = "decimal(18,2)") -> Column:
     )
 
 
-def round_half_up(c, places: int, dtype: str | None = None) -> Column:
-    """Round half away from zero on an exact decimal value."""
-    out = F.round(_col(c), places)
-    return out.cast(dtype) if dtype else out
-
-
 def safe_ratio(num, den, fallback=0.0) -> Column:
     """num / den, or the fallback when the denominator is not positive."""
     num, den = _col(num), _col(den)
     return F.when(den > 0, num / den).otherwise(F.lit(fallback))
 
 
+def finite(value, fallback=0.0) -> Column:
+    """The value as a double, or the fallback if it is null, NaN or infinite."""
+    v = _col(value).cast("double")
+    return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).otherwise(F.lit(fallback))
+
+
 def guarded_divide(num, den, fallback=0.0) -> Column:
     """num / den with a fallback for zero, null, NaN or infinite results."""
-    q = F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
-    finite = q.isNotNull() & ~F.isnan(q) & (F.abs(q) != F.lit(float("inf")))
-    return F.when(finite, q).otherwise(F.lit(fallback))
+    return finite(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), fallback)

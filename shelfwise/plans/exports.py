@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shelfwise.plans import inventory, profit
 from shelfwise.session import scratch_path
 from shelfwise.settings import DEFAULT, ReportSettings
-from shelfwise.sinks.export import read_text_csv, sheet_records, write_json_lines, write_quoted_csv
+from shelfwise.sinks.export import read_text_csv, sheet_records, typed_record, write_json_lines, write_quoted_csv
 from shelfwise.sinks.store import replace_partitions
+from shelfwise.sources.tables import PRODUCTS, read_table
 
 
 def store_profit_report(report: DataFrame, path: str) -> None:
@@ -48,3 +49,11 @@ def plan_sheet_records_export(spark: SparkSession, folder: str, out: str | None
     return records.select("report_date", "product_id", "record").withColumn(
         "record", F.col("record").cast("string")
     )
+
+
+def catalogue_sheet_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The catalogue as records of a sheet with typed columns (JSON lines, one per product)."""
+    products = read_table(spark, folder, PRODUCTS)
+    records = products.select("product_id", typed_record(products).alias("record"))
+    write_json_lines(records, out or scratch_path(spark, "catalogue-records"))
+    return records

@@ -74,19 +74,23 @@ def shipment_actual_fee(spark: SparkSession, folder: str, settings: ReportSettin
 
 
 def accrual_hours(stored: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
-    """Average delivery hours per charge day from positive values of the
-    delivery charges, rounded half to even."""
-    pos = delivery_charges(stored, settings).where(F.col("delivery_hours") > 0)
-    return pos.where(F.col("accrual_day").isNotNull()).groupBy(F.col("accrual_day").alias("day")).agg(
-        F.bround(F.avg("delivery_hours"), 0).cast("bigint").alias("hours"),
+    """Average delivery hours per day on which orders were accepted, from the
+    positive values of their delivery charges, rounded half to even."""
+    hours = F.col("delivery_hours")
+    known = stored.where((F.trim("charge_type") == settings.delivery_charge_type) & (hours > 0) & ~F.isnan(hours))
+    day = dates.iso_or_dotted_day("accepted_date")
+    return known.where(day.isNotNull()).groupBy(day.alias("day")).agg(
+        F.bround(F.avg(hours.try_cast("decimal(18,6)")), 0).cast("bigint").alias("hours"),
         F.count(F.lit(1)).cast("bigint").alias("charges"),
     )
 
 
 def delivery_hours_from_accruals(spark: SparkSession, folder: str,
                                  settings: ReportSettings = DEFAULT) -> DataFrame:
-    """Average delivery hours per charge day from the delivery charges."""
-    return accrual_hours(load_accruals(spark, folder, settings.delivery_charge_type), settings)
+    """Average delivery hours per order acceptance day from the delivery charges."""
+    lines = read_table(spark, folder, ACCRUAL_LINES)
+    # the type is part of a charge's key, so it can be chosen before the charges are de-duplicated
+    return accrual_hours(stored_accruals(lines.where(F.trim("charge_type") == settings.delivery_charge_type)), settings)
 
 
 def accepted_delivery_charges(stored: DataFrame, first: str, last: str,

@@ -20,16 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates, keys
 from shelfwise.operators.broadcast import day_table
 from shelfwise.operators.ranges import bracket_lookup
-from shelfwise.plans.ledger import charge_totals, load_accruals, shipment_fees
-from shelfwise.plans.orders import ORDER_KEY, live_lines, load_facts
+from shelfwise.plans.ledger import charge_totals, delivery_charges, load_accruals, shipment_fees, stored_accruals
+from shelfwise.plans.orders import ORDER_KEY, live_lines, load_facts, ordered_between
 from shelfwise.settings import DEFAULT, ReportSettings
-from shelfwise.sources.tables import DELIVERY_HOURS, PRODUCTS, TARIFF_RULES, read_table
+from shelfwise.sources.tables import ACCRUAL_LINES, DELIVERY_HOURS, ORDER_LINES, PRODUCTS, TARIFF_RULES, read_table
 
 LITRES = "decimal(18,2)"
 FEE = "decimal(18,4)"
@@ -206,6 +206,17 @@ def _inputs(spark: SparkSession, folder: str, first: str, last: str, settings: R
     return lines, products, rules, hours
 
 
+def _shipment_charges(spark: SparkSession, folder: str, first: str, last: str, settings: ReportSettings) -> DataFrame:
+    """Stored delivery charges of the shipments ordered in [first, last].
+
+    The shipment is part of a charge's key, so the ledger is cut to these
+    shipments before its charges are de-duplicated.
+    """
+    shipments = ordered_between(read_table(spark, folder, ORDER_LINES), first, last).select("shipment_id").distinct()
+    charges = delivery_charges(read_table(spark, folder, ACCRUAL_LINES), settings)
+    return stored_accruals(charges.join(shipments, "shipment_id", "left_semi"))
+
+
 def tariff_estimate(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Tariff estimate of each live order line of the logistics days."""
     lines, products, rules, hours = _inputs(spark, folder, settings.logistics_first,
@@ -218,7 +229,7 @@ def fee_lines(spark: SparkSession, folder: str, first: str, last: str,
               settings: ReportSettings = DEFAULT, facts: DataFrame | None = None) -> DataFrame:
     """Live order lines of [first, last] with their fee and fee source."""
     lines, products, rules, hours = _inputs(spark, folder, first, last, settings, facts)
-    return priced_lines(lines, products, load_accruals(spark, folder, settings.delivery_charge_type), rules,
+    return priced_lines(lines, products, _shipment_charges(spark, folder, first, last, settings), rules,
                         hour_multipliers(hours, rules, settings), settings)
 
 
@@ -229,16 +240,24 @@ def fee_waterfall(spark: SparkSession, folder: str, settings: ReportSettings = D
     )
 
 
-def order_line_enrichment(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
-    """Day hours, product volume and shipment actual fee of each live line."""
+def order_line_enrichment(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT,
+                          missing: Observation | None = None) -> DataFrame:
+    """Day hours, product volume and shipment actual fee of each live line.
+
+    The fee rules need hours: lines whose day has none are counted, and their
+    days listed, in ``missing`` or in the observed metrics ``missing_hours``.
+    """
     lines, products, rules, hours = _inputs(spark, folder, settings.logistics_first,
                                             settings.logistics_last, settings)
     vol = product_volumes(products).select("product_id", "litres")
-    fees = shipment_fees(load_accruals(spark, folder, settings.delivery_charge_type), settings).select("shipment_id", "actual_fee")
+    charges = _shipment_charges(spark, folder, settings.logistics_first, settings.logistics_last, settings)
+    fees = shipment_fees(charges, settings).select("shipment_id", "actual_fee")
     return (
         lines.join(hours.select("day", "hours"), "day", "left")
         .join(vol, "product_id", "left")
         .join(fees, "shipment_id", "left")
+        .observe(missing or "missing_hours", F.count_if(F.col("hours").isNull()).alias("lines"),
+                 F.collect_set(F.when(F.col("hours").isNull(), F.col("day"))).alias("days"))
         .select(
             *ORDER_KEY, "hours",
             F.when(F.coalesce(F.col("litres"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("litres")).cast(LITRES).alias("litres"),
@@ -247,11 +266,6 @@ def order_line_enrichment(spark: SparkSession, folder: str, settings: ReportSett
     )
 
 
-def lines_missing_hours(enriched: DataFrame) -> DataFrame:
-    """Lines whose day has no hours: the check the fee rules need."""
-    return enriched.where(F.col("hours").isNull())
-
-
 def daily_costs(priced: DataFrame) -> DataFrame:
     """Per (day, product): units, amount, average price, logistics and
     logistics per unit. A group with any unpriced line has null logistics."""
@@ -282,8 +296,15 @@ def daily_logistics(spark: SparkSession, folder: str, first: str, last: str,
     return daily_costs(fee_lines(spark, folder, first, last, settings, facts))
 
 
-def daily_logistics_cost(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
-    """Units, revenue, prices and delivery cost per day and product."""
+def daily_logistics_cost(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT,
+                         gaps_path: str | None = None) -> DataFrame:
+    """Units, revenue, prices and delivery cost per day and product.
+
+    Report days without delivery hours, whose cost may lack, are listed in a
+    table at ``gaps_path`` if that is given.
+    """
+    if gaps_path:
+        logistics_report_gaps(spark, folder, settings).write.mode("overwrite").parquet(gaps_path)
     return daily_logistics(spark, folder, settings.logistics_first, settings.logistics_last, settings)
 
 
@@ -299,7 +320,8 @@ def logistics_cost_by_cluster_month(spark: SparkSession, folder: str,
     lines, products, rules, hours = _inputs(spark, folder, settings.logistics_first,
                                             settings.logistics_last, settings)
     lines = lines.withColumn("cluster_label", keys.cluster_label("cluster"))
-    priced = priced_lines(lines, products, load_accruals(spark, folder, settings.delivery_charge_type), rules,
+    charges = _shipment_charges(spark, folder, settings.logistics_first, settings.logistics_last, settings)
+    priced = priced_lines(lines, products, charges, rules,
                           hour_multipliers(hours, rules, settings), settings)
     priced = priced.withColumnRenamed("cluster", "cluster_raw").withColumnRenamed("cluster_label", "cluster")
     df = priced.withColumn("month", F.date_format("day", "yyyy-MM"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates, keys, numbers
@@ -225,18 +225,16 @@ def typed_quantities(stored: DataFrame) -> DataFrame:
     )
 
 
-def parse_failures(typed: DataFrame) -> DataFrame:
-    """Count of values that failed to read, per column (one row)."""
-    return typed.agg(
-        F.count_if(F.col("units_value").isNull()).alias("units_failed"),
-        F.count_if(F.col("price_value").isNull()).alias("unit_price_failed"),
-        F.count_if(F.col("amount_value").isNull()).alias("amount_failed"),
-    )
-
+def order_quantity_price_parse(spark: SparkSession, folder: str, failures: Observation | None = None) -> DataFrame:
+    """Quantity, price and amount of every stored line as numbers.
 
-def order_quantity_price_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Quantity, price and amount of every stored line as numbers."""
-    return typed_quantities(order_export_load(spark, folder)).select(
+    Values that fail to read are null and are counted per column while the
+    result is computed; read the counts from ``failures``, or from the query's
+    observed metrics under the name ``unreadable_values``.
+    """
+    typed = typed_quantities(order_export_load(spark, folder))
+    failed = [F.count_if(F.col(f"{c}_value").isNull()).alias(f"{c}_failed") for c in ("units", "price", "amount")]
+    return typed.observe(failures or "unreadable_values", *failed).select(
         *ORDER_KEY, "units_value", "price_value", "amount_value"
     )
 

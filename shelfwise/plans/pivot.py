@@ -33,7 +33,12 @@ AMOUNT = "decimal(30,6)"
 class PivotSpec:
     """rows, cols: dimension columns; sums, means, lows, highs: measure columns
     to add up, average, or take the smallest or largest value of; ratios: name ->
-    (numerator measure, denominator measure) evaluated on sums per level."""
+    (numerator measure, denominator measure) evaluated on sums per level.
+
+    formulas: (name, Spark SQL text) of further measures. Each level computes them
+    in order from its own aggregates (``<measure>_sum`` and so on), the ratios and
+    the formulas before. Write divisions as ``try_divide``; a result that is null,
+    infinite or not a number becomes ``fallback``."""
 
     rows: tuple[str, ...]
     cols: tuple[str, ...]
@@ -43,6 +48,8 @@ class PivotSpec:
     highs: tuple[str, ...] = ()
     count_name: str | None = "line_count"
     ratios: dict = field(default_factory=dict)
+    formulas: tuple[tuple[str, str], ...] = ()
+    fallback: float = 0.0
 
 
 ORDER_PIVOT = PivotSpec(
@@ -88,6 +95,8 @@ def pivot_levels(rows: DataFrame, spec: PivotSpec = ORDER_PIVOT) -> DataFrame:
     for name, (num, den) in spec.ratios.items():
         out = out.withColumn(name, F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
                              .otherwise(F.lit(0.0)))
+    for name, formula in spec.formulas:
+        out = out.withColumn(name, numbers.finite(F.expr(formula), spec.fallback))
     return out
 
 
@@ -244,7 +253,8 @@ def apply_formulas(df: DataFrame, formulas: Sequence[tuple[str, str | Column]])
 ORDER_FORMULAS = [
     ("list_value", "p * u"),
     ("discount", "list_value - a"),
-    ("discount_pct", "coalesce(try_divide(100 * discount, list_value), 0)"),
+    # in doubles, since a quotient of wide decimals keeps only six decimals
+    ("discount_pct", "coalesce(try_divide(double(100 * discount), double(list_value)), 0)"),
 ]
 
 
@@ -254,13 +264,10 @@ def pivot_calculated_columns(spark: SparkSession, folder: str,
     typed = typed_quantities(stored_orders(read_table(spark, folder, ORDER_LINES)))
     base = typed.select(
         *ORDER_KEY,
-        # narrow enough that a quotient keeps its digits and is rounded only once
-        F.coalesce(F.col("price_value").try_cast("decimal(12,2)"), F.lit(0)).cast("decimal(12,2)").alias("p"),
-        F.coalesce(F.col("units_value").try_cast("decimal(8,0)"), F.lit(0)).cast("decimal(8,0)").alias("u"),
-        F.coalesce(F.col("amount_value").try_cast("decimal(13,2)"), F.lit(0)).cast("decimal(13,2)").alias("a"),
+        *[F.coalesce(value, F.lit(0).cast(typed.schema[value].dataType)).alias(name)
+          for name, value in (("p", "price_value"), ("u", "units_value"), ("a", "amount_value"))],
     )
     out = apply_formulas(base, formulas)
     names = [n for n, _ in formulas]
-    return out.select(*ORDER_KEY, *[F.round(F.col(n).cast("decimal(38,12)"), 4).cast("double").alias(n)
-                                    for n in names])
+    return out.select(*ORDER_KEY, *[F.round(n, 4).cast("double").alias(n) for n in names])
 

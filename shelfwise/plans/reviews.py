@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates, keys, numbers
-from shelfwise.plans.orders import ORDER_KEY, load_facts
+from shelfwise.plans import ads, pivot
+from shelfwise.plans.orders import ORDER_KEY, is_live, load_facts
 from shelfwise.settings import DEFAULT, ReportSettings
 from shelfwise.sources.tables import ORDER_LINES, ORDER_STATUS_EXPORTS, PRODUCTS, TEMPLATE_AD_ROWS, read_table
 
@@ -121,3 +122,41 @@ def restated_revenue(order_lines: DataFrame, settings: ReportSettings = DEFAULT)
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Past revenue restated for order lines whose status changed after their first export."""
     return restated_revenue(read_table(spark, folder, ORDER_LINES))
+
+
+AD_COST_PIVOT = pivot.PivotSpec(
+    rows=("category", "product_id"), cols=("month",), sums=("units", "revenue", "search_spend", "template_spend"), count_name=None,
+    formulas=(
+        ("ad_spend", "search_spend_sum + template_spend_sum"),
+        ("ad_share", "try_divide(ad_spend, revenue_sum)"),
+        ("unit_ad_cost", "try_divide(ad_spend, units_sum)"),
+    ))
+
+
+def ad_cost_shares(facts: DataFrame, search: DataFrame, template: DataFrame, products: DataFrame,
+                   settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Ad spend against revenue per category and product (level 2), category (1)
+    and month (0). Each feed is added up per product and month before they meet.
+    """
+    month = F.date_format("day", "yyyy-MM").alias("month")
+
+    def feed(rows: DataFrame, product: str, **sums: Column) -> DataFrame:
+        product_id = F.coalesce(keys.product_key(product), F.lit("")).alias("product_id")
+        return rows.where(F.col("day").isNotNull()).groupBy(product_id, month).agg(*[F.sum(v).alias(n) for n, v in sums.items()])
+
+    sales = feed(facts.where(is_live()), "product_id", units=F.col("units"), revenue=F.coalesce(numbers.plain_decimal("amount"), F.lit(0)))
+    found = feed(search, "sku", search_spend=F.col("money_spent") + F.col("money_spent_cpc"))
+    shown = feed(ads.exclude_values(template, "campaign_id", settings.blocked_campaigns), "sku", template_spend=F.col("money_spent"))
+    rows = sales.unionByName(found, allowMissingColumns=True).unionByName(shown, allowMissingColumns=True)
+    known = products.groupBy(keys.product_key("product_id").alias("product_id")).agg(F.min("category").alias("category"))
+    rows = rows.fillna(0).join(known, "product_id", "left").withColumn("category", F.coalesce("category", F.lit("")))
+    table = pivot.pivot_levels(rows, AD_COST_PIVOT)
+    return table.select(
+        "level", "category", "product_id", "month", F.col("units_sum").cast("bigint").alias("units"), F.col("revenue_sum").cast("decimal(18,2)").alias("revenue"),
+        F.col("search_spend_sum").cast("double").alias("search_spend"), F.col("template_spend_sum").cast("double").alias("template_spend"),
+        "ad_spend", "ad_share", "unit_ad_cost")
+
+
+def ad_cost_share_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Where advertising eats the margin: ad spend against revenue, with subtotals."""
+    return ad_cost_shares(load_facts(spark, folder), ads.load_search_ads(spark, folder), ads.load_template_ads(spark, folder), read_table(spark, folder, PRODUCTS))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import local_midnight_millis
@@ -43,6 +44,30 @@ def sheet_records(df: DataFrame, date_cols: Sequence[str], zone: str) -> DataFra
     return df.withColumn("record", F.to_json(F.struct(*fields)))
 
 
+def typed_record(df: DataFrame) -> Column:
+    """Each row as the JSON record of a hosted sheet with typed columns.
+
+    ``{"fields": {column: cell}}``, where a text cell is a list with one segment,
+    a number has no fraction if it is whole, and empty cells (null, '', not a
+    number, infinite) are left out, so that writing the record overwrites nothing.
+    """
+    cells = []
+    for name, kind in df.dtypes:
+        value = F.col(f"`{name}`")
+        if kind == "string":
+            cell = F.when(value != "", F.to_json(F.array(F.struct(F.lit("text").alias("type"), value.alias("text")))))
+        elif kind in ("double", "float"):
+            whole = (value == F.floor(value)) & (F.abs(value) < 1e15)
+            number = F.when(whole, value.try_cast("bigint").cast("string")).otherwise(value.cast("string"))
+            cell = F.when(~F.isnan(value) & (F.abs(value) < float("inf")), number)
+        elif kind.startswith("decimal"):
+            cell = F.when(value == F.floor(value), F.floor(value).cast("string")).otherwise(F.regexp_replace(value.cast("string"), "0+$", ""))
+        else:  # whole numbers and booleans
+            cell = value.cast("string")
+        cells.append(F.concat(F.lit(json.dumps(name, ensure_ascii=False) + ":"), cell))
+    return F.concat(F.lit('{"fields":{'), F.concat_ws(",", *cells), F.lit("}}"))
+
+
 def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
     """Write one record text per line."""
     records.select(column).write.mode("overwrite").text(path)

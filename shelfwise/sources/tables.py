@@ -29,16 +29,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a stored table as it is now; projections and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-class Tables:
-    """The stored tables of one seller, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)

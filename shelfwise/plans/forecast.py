@@ -1,8 +1,8 @@
 """Learned demand and ad response, and a replenishment simulation.
 
 * ``demand_forecast``: each product's daily demand for the next days is a mean
-  of its daily units over the whole history that weighs recent days more. It
-  keeps the monthly volume of products that sell on few days.
+  of its daily units over the whole history that weighs recent days more, or the
+  rule-based velocity where that did better in the last month.
 * ``ad_spend_sales_response``: per product, a least-squares line of daily units
   on daily ad spend from one pass of sums: the intercept estimates organic units
   per day, the slope units per rouble of spend.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import simulation
 from shelfwise.operators.broadcast import day_table
-from shelfwise.plans import ads
+from shelfwise.plans import ads, demand
 from shelfwise.plans.demand import cluster_demand
 from shelfwise.plans.inventory import cluster_names, cluster_stock, own_by_snapshot
 from shelfwise.operators.snapshots import latest_on_or_before
@@ -50,23 +50,50 @@ def dense_daily_units(spark: SparkSession, facts: DataFrame, products: DataFrame
     return spine.join(daily, ["product_id", "day"], "left").fillna(0, subset=["units"])
 
 
-def level_forecast(spark: SparkSession, facts: DataFrame, train_end: str, horizon: int = 30,
-                   half_life: int = 28, active_days: int = 90) -> DataFrame:
-    """Forecast units per day for ``horizon`` days after ``train_end`` for
-    every product sold in the ``active_days`` up to it.
+def faded_level(facts: DataFrame, end: str, half_life: int = 28) -> DataFrame:
+    """product_id, ``level`` and ``newest`` (age of the last line in days) at ``end``.
 
     The level is the mean of the product's daily units since its first line,
     days without sales included, with weights that halve every ``half_life``
     days. Returned units never bring it below 0.
     """
-    end = F.to_date(F.lit(train_end))
+    last = F.to_date(F.lit(end))
     fade = 0.5 ** (1 / half_life)
-    age = F.date_diff(end, F.col("day"))
-    sums = facts.where(F.col("day") <= end).groupBy("product_id").agg(
+    age = F.date_diff(last, F.col("day"))
+    sums = facts.where(F.col("day") <= last).groupBy("product_id").agg(
         F.sum(F.coalesce("units", F.lit(0)) * F.pow(F.lit(fade), age)).alias("faded"),
         F.max(age).alias("oldest"), F.min(age).alias("newest"))
     weight = (1 - F.pow(F.lit(fade), F.col("oldest") + 1)) / (1 - fade)
-    level = sums.where(F.col("newest") < active_days).select("product_id", F.greatest(F.col("faded") / weight, F.lit(0.0)).alias("forecast_units"))
+    return sums.select("product_id", F.greatest(F.col("faded") / weight, F.lit(0.0)).alias("level"), "newest")
+
+
+def level_forecast(spark: SparkSession, facts: DataFrame, train_end: str, horizon: int = 30,
+                   half_life: int = 28, active_days: int = 90) -> DataFrame:
+    """Forecast units per day for ``horizon`` days after ``train_end`` for
+    every product sold in the ``active_days`` up to it.
+
+    A product takes its faded level or its velocity, as the demand summary has
+    it: the one that, taken ``horizon`` days earlier, came closer to its daily
+    units since. Single bulk orders spoil the one or the other.
+    """
+    earlier = _shift(train_end, -horizon)
+    velocity = demand.summarize(spark, facts, [earlier, train_end], with_peak=False).groupBy("product_id").agg(
+        *[F.max(F.when(F.col("target_date") == F.to_date(F.lit(d)), F.col("velocity"))).cast("double").alias(n)
+          for n, d in (("old_velocity", earlier), ("velocity", train_end))])
+    levels = faded_level(facts, train_end, half_life).where(F.col("newest") < active_days).join(
+        faded_level(facts, earlier, half_life).select("product_id", F.col("level").alias("old_level")), "product_id", "left")
+    since = demand.daily_totals(facts, ["product_id"], first=_shift(earlier, 1), last=train_end)
+    levels = levels.join(velocity, "product_id", "left").fillna(0.0)
+    daily = since.select("product_id", F.coalesce("units", F.lit(0)).cast("double").alias("units"))
+
+    def error(name: str):
+        """The sum of daily errors; days without sales have no row and add the forecast itself."""
+        return F.sum(F.abs(F.col("units") - F.col(name)) - F.col(name)).alias(f"{name}_error")
+
+    errors = daily.join(levels, "product_id").groupBy("product_id").agg(error("old_level"), error("old_velocity"))
+    levels = levels.join(errors, "product_id", "left").fillna(0.0)
+    steadier = (F.col("old_velocity_error") + horizon * F.col("old_velocity")) < (F.col("old_level_error") + horizon * F.col("old_level"))
+    level = levels.select("product_id", F.greatest(F.when(steadier, F.col("velocity")).otherwise(F.col("level")), F.lit(0.0)).alias("forecast_units"))
     future = day_table(spark, day_range(_shift(train_end, 1), _shift(train_end, horizon)), "day")
     return level.crossJoin(future).select("product_id", "day", "forecast_units")
 

@@ -16,9 +16,10 @@ from shelfwise.plans.orders import is_live, load_facts
 from shelfwise.functions import numbers
 
 
-def test_forecast_beats_velocity_on_held_out_month(spark):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_beats_velocity_on_held_out_month(spark, size):
     import os
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
     facts = load_facts(spark, folder)
     fc = forecast.level_forecast(spark, facts, "2025-08-31", 30)
     products = fc.select("product_id").distinct()
@@ -32,17 +33,33 @@ def test_forecast_beats_velocity_on_held_out_month(spark):
     assert r["n"] == products.count() * 30
     assert r["lo"] >= 0
     assert r["model"] <= r["base"]
-    assert abs(r["expected"] - r["sold"]) <= 0.2 * r["sold"]
+    if size == "sf0.1":  # fewer products leave the total to single bulk orders
+        assert abs(r["expected"] - r["sold"]) <= 0.2 * r["sold"]
 
 
 def test_forecast_level_by_hand(spark):
     facts = spark.createDataFrame(
         [(dt.date(2025, 8, 29), "p", 8), (dt.date(2025, 8, 31), "p", 2), (dt.date(2025, 9, 1), "p", 99),
          (dt.date(2025, 5, 1), "gone", 5), (dt.date(2025, 8, 31), "back", -3)], "day date, product_id string, units long")
+    levels = {r["product_id"]: (r["level"], r["newest"]) for r in forecast.faded_level(facts, "2025-08-31", half_life=1).collect()}
+    assert levels["p"] == (pytest.approx((2 + 8 / 4) / (1 + 1 / 2 + 1 / 4)), 0) and levels["back"] == (0.0, 0)
     got = {(r["product_id"], r["day"]): r["forecast_units"]
            for r in forecast.level_forecast(spark, facts, "2025-08-31", 2, half_life=1).collect()}
-    days = [dt.date(2025, 9, 1), dt.date(2025, 9, 2)]
-    assert got == {**{("p", d): pytest.approx((2 + 8 / 4) / (1 + 1 / 2 + 1 / 4)) for d in days}, **{("back", d): 0.0 for d in days}}
+    assert set(got) == {(p, dt.date(2025, 9, d)) for p in ("p", "back") for d in (1, 2)}
+
+
+def test_each_product_takes_what_did_better(spark):
+    """Steady sales for a month follow the mean; a bulk order long ago follows the velocity."""
+    first = dt.date(2025, 5, 1)
+    facts = [(first + dt.timedelta(days=i), "steady", 4) for i in range(123)] + [(dt.date(2025, 7, 30), "bulk", 3000), (dt.date(2025, 8, 30), "bulk", 1)]
+    facts = spark.createDataFrame(facts, "day date, product_id string, units long")
+    got = {r["product_id"]: r["forecast_units"] for r in forecast.level_forecast(spark, facts, "2025-08-31", 30).collect()}
+    velocity = {r["product_id"]: float(r["velocity"]) for r in demand.summarize(spark, facts, ["2025-08-31"]).collect()}
+    old = {r["product_id"]: float(r["velocity"]) for r in demand.summarize(spark, facts, ["2025-08-01"]).collect()}
+    faded = {r["product_id"]: r["level"] for r in forecast.faded_level(facts, "2025-08-01").collect()}
+    assert got["steady"] == pytest.approx(4)
+    assert got["bulk"] == pytest.approx(velocity["bulk"] if old["bulk"] < faded["bulk"] else
+                                        {r["product_id"]: r["level"] for r in forecast.faded_level(facts, "2025-08-31").collect()}["bulk"])
 
 
 def test_spend_response_matches_least_squares(spark):

@@ -37,8 +37,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _MARKED = re.compile(r"[0-9@]")
-#: Tokens with a digit; a number may be written in up to five groups.
-_TOKEN = re.compile(r"\(?[0-9]++(?:[ ().-]{1,2}[0-9]++){1,4}(?![\w@])|[\w.%+-]*[0-9][\w.%+-]*")
+#: Numbers in up to five groups, and whole words, of which those with a digit count.
+_TOKEN = re.compile(r"\(?[0-9]++(?:[ ().-]{1,2}[0-9]++){1,4}(?![\w@])|[\w.%+-]++")
+_DIGIT = re.compile("[0-9]")
 _WORD = re.compile(r"\w(?:[\w.%+-]*\w)?")
 #: Accounts of offices, not people; in a text they are ordinary words.
 _OFFICES = frozenset("""abuse accounts admin administrator billing booking bookings careers contact customerservice editor enquiries events
@@ -91,7 +92,7 @@ def _tokens(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
     accounts = {a for a in accounts if not re.search("[0-9]", a)}
     for start, kind, end in [*spans, (len(text), -1, len(text))]:
         if start > at:
-            tokens = [(m.start(), m.end(), 0) for m in _TOKEN.finditer(text, at, start)]
+            tokens = [(m.start(), m.end(), 0) for m in _TOKEN.finditer(text, at, start) if _DIGIT.search(text, m.start(), m.end())]
             if accounts:
                 tokens += [(m.start(), m.end(), 0) for m in _WORD.finditer(text, at, start) if _likeness(m.group()) in accounts]
             nodes += sorted(tokens)

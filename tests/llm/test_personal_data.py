@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
-from shelfwise.llm.personal_data import Potentials, find_personal_data, find_spans, mask_personal_data, pattern_spans
+from shelfwise.llm.personal_data import Potentials, _tokens, find_personal_data, find_spans, mask_personal_data, pattern_spans
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -63,3 +64,12 @@ def test_tables_with_odd_rows(spark):
     masked = sorted(mask_personal_data(docs).where("doc_id < 3").collect(), key=str)
     assert [tuple(r) for r in masked] == [(1, "mail [email] or [ip]", 20)] * 2 + [(2, None, None)]
     assert find_personal_data(docs.where("false")).count() == 0
+
+
+def test_long_words_take_no_longer_than_others():
+    """A million letters next to an address; the field is built over all of them."""
+    text = "a" * 1_000_000 + " jo.smith77@mail.example " + "b" * 1_000_000 + " jo.smith77 x9" + "c" * 100_000
+    start = time.perf_counter()
+    nodes = _tokens(text, pattern_spans(text))
+    assert time.perf_counter() - start < 1
+    assert [text[a:b][:12] for a, b, _ in nodes] == ["jo.smith77@m", "jo.smith77", "x9cccccccccc"]

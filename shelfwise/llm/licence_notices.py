@@ -29,6 +29,20 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+#: Earlier versions, with what stands between version and "License".
+OLDER_VERSIONS = {"3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+
+#: The titles of whole licence texts.
+TITLES = {
+    "Apache License Version 2.0, January 2004": "Apache-2.0",
+    "GNU GENERAL PUBLIC LICENSE Version 2, June 1991": "GPL-2.0-only",
+    "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "GPL-3.0-only",
+    "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999": "LGPL-2.1-only",
+    "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "LGPL-3.0-only",
+    "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007": "AGPL-3.0-only",
+    "Mozilla Public License Version 2.0": "MPL-2.0",
+}
+
 #: The GNU licences' own notices: identifier, name and version.
 GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
@@ -70,6 +84,12 @@ for _code, _name in CREATIVE_COMMONS.items():
     for _beginning in BEGINNINGS:
         for _called in (f"CC {_code} 4.0", f"a Creative Commons {_name} 4.0 International License", f"the Creative Commons {_name} 4.0 International License"):
             _add(f"{_beginning} {_called}.", f"CC-{_code}-4.0")
+        for _version, _region in OLDER_VERSIONS.items():
+            for _called in (f"CC {_code} {_version}", *[f"{_article} Creative Commons {_name} {_version} {_kind}License" for _article in ("a", "the")
+                                                        for _kind in ("", f"{_region} ", "International ")]):
+                _add(f"{_beginning} {_called}.", f"CC-{_code}-{_version}")
+for _title, _licence in TITLES.items():
+    _add(_title, _licence)
 for _thing in ("program", "library", "software"):
     _hope = f"This {_thing} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
     SENTENCES[_hope] = _hope

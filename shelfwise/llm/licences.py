@@ -1,15 +1,17 @@
 """Licence statements in texts, recognised by their sentences.
 
-A text is cut into sentences, each is normalised and looked up among the known
-licence sentences. What remains is a short sequence of sentence identifiers;
-a licence is found where its rule, an ordered list of identifiers, stands in
-that sequence with no other known sentence in between.
+Where a sentence of the text begins with the opening words of a known licence
+sentence, it is normalised to its lower-case words and looked up among them.
+What remains is a short sequence of sentence identifiers; a licence is found
+where its rule, an ordered list of identifiers, stands in that sequence with no
+other known sentence in between. SPDX lines name their licences themselves.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,16 +61,22 @@ RULES = {
 SENTENCES |= licence_notices.SENTENCES
 RULES |= licence_notices.RULES
 
-_WORD = re.compile(r"[a-z0-9]+")
-#: Words that may stand for ``{name}`` in a known sentence.
-_NAME = r"[^.;]{1,200}?"
+_WORD, _ANY_WORD = re.compile(r"[a-z0-9]+"), re.compile(r"[a-zA-Z0-9]+")
+#: Identifiers of SPDX lines begin with this.
+SPDX = "spdx:"
+#: A name inside a sentence has at most so many words.
+_NAME_WORDS = 60
 _OPENING_WORDS = 3
 #: Spaces and comment marks may stand before a sentence; its lines may be wrapped.
 _BEFORE = frozenset(" \t\r\f\v\u00a0#*/;%!<>|\"'-")
 _BEGIN = r"(?<![^\s#*/;%!<>|\"'-])"
 #: Within a line, a sentence follows the end of another one or a comment mark, and a space.
 _BREAK = re.compile(r"(?:[.!?:;#*/]|--)[\"']*\s")
-_END = r"(?=[\"')\]]*(?:[.!?:;]|\s*\n|\s*\Z))"
+#: A known sentence ends there, or goes on after a dash, a comma or a bracket.
+_END = re.compile(r"[\"')\]]*(?:[.!?:;,]|\s*\n|\s*\Z|\s+[-\u2013\u2014(])")
+_STOP = re.compile(r"[.!?](?=\s|\Z)|\n\s*\n|\Z")
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.I)
+_SPDX_LICENCE = re.compile(r"(?<![\w.+-])(?!(?:AND|OR|WITH)\b)(?<!WITH )[A-Za-z0-9][\w.+-]*[\w+]")
 
 
 def normalised(sentence: str) -> list[str]:
@@ -88,28 +96,54 @@ class SentenceRules:
     """Maps sentences to identifiers and matches their sequence against ordered rules."""
 
     def __init__(self, sentences: dict[str, str], rules: dict[tuple[str, ...], str]):
+        self.whole: dict[tuple[str, ...], str] = {}
+        self.named: dict[tuple[str, ...], list[tuple[list[list[str]], str]]] = {}
+        lengths: dict[tuple[str, ...], set[int]] = {}
+        for name, text in sentences.items():
+            parts = [normalised(part) for part in text.split("{name}")]
+            opening = tuple(parts[0][:_OPENING_WORDS])
+            lengths.setdefault(opening, set())
+            if len(parts) > 1:
+                self.named.setdefault(opening, []).append((parts, name))
+            else:
+                self.whole[tuple(parts[0])] = name
+                lengths[opening].add(len(parts[0]))
+        self.lengths = {opening: sorted(n, reverse=True) for opening, n in lengths.items()}
+        self.longest = max([len(words) for words in self.whole] + [sum(map(len, p)) + _NAME_WORDS * len(p) for n in self.named.values() for p, _ in n])
         gap = r"[^a-zA-Z0-9]+"
-        words = {name: normalised(text) for name, text in sentences.items()}
-        patterns = {name: gap.join(_NAME if part == "{name}" else gap.join(normalised(part))
-                                   for part in re.split(r"(\{name\})", text) if part == "{name}" or normalised(part))
-                    for name, text in sentences.items()}
-        self.sentences = sorted(((re.compile(pattern + _END, re.I), name) for name, pattern in patterns.items()),
-                                key=lambda known: (-len(words[known[1]]), known[1]))
-        openings = sorted({gap.join(w[:_OPENING_WORDS]) for w in words.values()})
-        self.opening = re.compile(f"{_BEGIN}(?:{'|'.join(openings)})", re.I)
+        self.opening = re.compile(f"{_BEGIN}(?:{'|'.join(gap.join(o) for o in sorted(lengths))})(?![a-zA-Z0-9])", re.I)
         self.rules = sorted(rules.items(), key=lambda rule: (-len(rule[0]), rule[0]))
 
+    def _sentence(self, text: str, start: int) -> tuple[str, int] | None:
+        """Identifier and end of the longest known sentence at ``start``."""
+        found = list(islice(_ANY_WORD.finditer(text, start), self.longest))
+        words = [m.group().lower() for m in found]
+        opening = tuple(words[:_OPENING_WORDS])
+        for length in self.lengths.get(opening, []):
+            name = self.whole.get(tuple(words[:length]))
+            if name and len(words) >= length and _END.match(text, found[length - 1].end()):
+                return name, found[length - 1].end()
+        for parts, name in self.named.get(opening, []):
+            at = 0
+            for part in parts:
+                last = at + _NAME_WORDS if at else 0
+                at = next((i + len(part) for i in range(at + bool(at), last + 1) if words[i : i + len(part)] == part), 0)
+                if not at:
+                    break
+            else:
+                end = found[at - 1].end()
+                return name, end if parts[-1] else _STOP.search(text, end).start()
+        return None
+
     def sentence_ids(self, text: str) -> list[tuple[str, int, int]]:
         """(identifier, start, end) of every known sentence, in order."""
         found = []
         for opening in self.opening.finditer(text):
-            if not _begins_sentence(text, opening.start()):
-                continue
-            for sentence, name in self.sentences:
-                if match := sentence.match(text, opening.start()):
-                    found.append((name, match.start(), match.end()))
-                    break
-        return found
+            if _begins_sentence(text, opening.start()) and (known := self._sentence(text, opening.start())):
+                found.append((known[0], opening.start(), known[1]))
+        for line in _SPDX.finditer(text):
+            found += [(SPDX + m.group(), m.start(), m.end()) for m in _SPDX_LICENCE.finditer(text, line.start(1), line.end(1))]
+        return sorted(found, key=lambda known: known[1])
 
     def licences(self, text: str) -> list[tuple[str, int, int]]:
         """(licence, start, end) of every statement; the longest rule wins, none overlap."""
@@ -121,6 +155,8 @@ class SentenceRules:
                     at += len(names)
                     break
             else:
+                if ids[at][0].startswith(SPDX):
+                    found.append((ids[at][0].removeprefix(SPDX), *ids[at][1:]))
                 at += 1
         return found
 
@@ -130,7 +166,9 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
 
     Returns doc_id; licences, the distinct licences in order of their names; and
     statements, each with its licence, start and end in code points. Null and
-    empty texts, and texts without a statement, have empty lists.
+    empty texts, and texts without a statement, have empty lists. Repeated rows
+    are scanned each, and an empty table gives an empty result. Texts of any
+    length are read whole.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     statement = pa.struct({"licence": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -46,6 +46,30 @@ def test_sentences_begin_after_spaces_and_comment_marks():
         assert names(f"{before}Licensed under the MIT License.") == [], before
 
 
+def test_names_of_any_words():
+    bsd = [SENTENCES[n] for n in ("bsd-use", "bsd-source", "bsd-binary", "bsd-name")]
+    for name in ("the Xiph.org Foundation", "Example Works, Inc. and its partners", "the " + "very " * 50 + "long name"):
+        assert names("\n".join(bsd).replace("{name}", name)) == ["BSD-3-Clause"], name
+    assert names("To the extent possible under law, A. Uthor has waived all copyright and related or neighboring rights to This Work v1.2. More.") == ["CC0-1.0"]
+
+
+def test_spdx_lines_titles_and_notices_that_go_on():
+    assert names("// SPDX-License-Identifier: MIT\nint x;") == ["MIT"]
+    assert names("# SPDX-License-Identifier: (Apache-2.0 OR GPL-2.0+) AND BSD-3-Clause") == ["Apache-2.0", "GPL-2.0+", "BSD-3-Clause"]
+    assert names("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */") == ["GPL-2.0-only"]
+    assert names("This project is licensed under the MIT License - see the LICENSE file for details.") == ["MIT"]
+    assert names("                                 Apache License\n                           Version 2.0, January 2004\n   http://x") == ["Apache-2.0"]
+    assert names("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright") == ["GPL-3.0-only"]
+    assert names("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.") == ["CC-BY-SA-3.0"]
+    assert names("Licensed under CC BY 2.5.") == ["CC-BY-2.5"]
+    assert names("Licensed under the MIT License agreement.") == []
+
+
+def test_long_texts_are_scanned_whole():
+    text = "word " * 400_000 + "\nLicensed under " * 3000 + "\n" + MIT
+    assert names(text) == ["MIT"]
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "x\nLicensed under CC BY-NC 4.0.", "a")] * 2 + [(2, None, "a"), (None, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, licences string")

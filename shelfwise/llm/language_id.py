@@ -85,13 +85,18 @@ class ContextTrees:
         return found
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Bits that each whole text takes, a column per language."""
+        """Bits that each whole text takes, a column per language.
+
+        Long texts are added up in parts, each with the bytes before it as context.
+        """
         raw, offsets = utf8(texts)
         lengths = np.zeros((len(texts), len(self.languages)))
-        filled = np.flatnonzero(np.diff(offsets))
-        if len(filled):
-            costs = self._costs(context_keys(raw, offsets), DEPTH)
-            lengths[filled] = np.add.reduceat(costs, offsets[filled], axis=0, dtype=np.float64)
+        for first in range(0, len(raw), SLICE):
+            last, begin = min(first + SLICE, len(raw)), max(0, first - DEPTH)
+            keys = context_keys(raw[begin:last], np.clip(offsets, begin, last) - begin)[first - begin :]
+            starts = np.clip(offsets, first, last) - first
+            filled = np.flatnonzero(np.diff(starts))
+            lengths[filled] += np.add.reduceat(self._costs(keys, DEPTH), starts[filled], axis=0, dtype=np.float64)
         return lengths
 
 

@@ -83,7 +83,7 @@ def mix_thresholds(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 def _times(passes: str, draw: str, threshold: str) -> Column:
     """How often a document is taken."""
-    return F.col(passes) + (F.col(draw) < F.col(threshold)).cast("long")
+    return F.least(F.col(passes) + (F.col(draw) < F.col(threshold)).cast("long"), F.lit(MOST_PASSES))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:

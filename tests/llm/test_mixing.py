@@ -59,3 +59,12 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", "s"), (1, "a b", "s"), (None, "c", None)], "doc_id long, text string, source string")
     assert mix_sources(docs).count() == 3
     assert mix_sources(docs.where("false")).count() == mixed_documents(docs.where("false")).count() == 0
+
+
+def test_no_document_is_taken_more_than_three_times(spark):
+    """Not even one without words, in a source that is used up."""
+    rows = [(i, "word " * 50, "a") for i in range(20)] + [(100, "few words", "b")] + [(i, None, "b") for i in range(101, 140)]
+    copies = defaultdict(int)
+    for r in mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        copies[r["doc_id"]] += 1
+    assert copies[100] == 3 and max(copies.values()) == 3

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from shelfwise.llm import language_id
 from shelfwise.llm.language_id import identify_languages
 from shelfwise.llm.quality import fit_quality, good_documents, score_quality
 
@@ -17,6 +20,17 @@ def prose(draw: random.Random, lang: str, words: int) -> str:
     return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 3))) for _ in range(words))
 
 
+def test_long_texts_are_coded_in_parts(monkeypatch):
+    draw = random.Random(6)
+    texts = pa.array([prose(draw, lang, n) for lang, n in (("aa", 9), ("bb", 900), ("cc", 3), ("aa", 400))] + ["", None])
+    keys = language_id.context_keys(*language_id.utf8(texts))
+    seen, n = np.unique(keys[::2], return_counts=True)
+    trees = language_id.ContextTrees(pd.DataFrame({"lang": np.where(seen % 3 == 0, "aa", "bb"), "key": seen.astype(np.int64), "n": n}))
+    whole = trees.code_lengths(texts)
+    monkeypatch.setattr(language_id, "SLICE", 101)
+    assert np.allclose(trees.code_lengths(texts), whole) and whole[1].min() > 0
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(4)
     rows = [(i, prose(draw, lang, draw.randint(3, 60)), lang) for i in range(400) for lang in [draw.choice(list(SYLLABLES))]]

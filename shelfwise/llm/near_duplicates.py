@@ -14,7 +14,9 @@ How it runs:
    components;
 4. members of a bucket that still lie in different components are compared
    through their rarest shingles, which misses no similar pair, and what is
-   confirmed joins their components.
+   confirmed joins their components. Where very many texts consist of the same
+   few shingles, they are compared within their buckets, a slice of a bucket
+   against another per task, and only links leave the task.
 
 With 32 bands of 4 bins, two sets at the threshold of 0.75 miss each other in
 all bands with a probability of 5 in a million.
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow_text import mix, shingle_sets, text_slices
 from shelfwise.llm.components import component_labels
+from shelfwise.llm.crowded_buckets import links_in_buckets
 from shelfwise.llm.one_permutation import BINS, probe_orders, signatures
 from shelfwise.llm.rare_shingles import unlinked_candidates
 from shelfwise.llm.staging import staged
@@ -108,7 +111,9 @@ def _joined_components(members: DataFrame, sets: DataFrame, labels: DataFrame) -
     apart = labelled.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
     still = labelled.join(apart, "bucket", "left_semi").select("doc_id", "component").distinct()
     open_sets = staged(sets.join(still, "doc_id").withColumn("set_key", F.xxhash64("shingles")).dropDuplicates(["doc_id", "set_key"]), "open_sets")
-    found = _confirmed(unlinked_candidates(open_sets, SIMILAR_PERCENT), open_sets)
+    pairs, crowded = unlinked_candidates(open_sets, SIMILAR_PERCENT)
+    crowd = members.select("bucket", "doc_id").join(staged(crowded, "crowded"), "doc_id")
+    found = _confirmed(pairs, open_sets).unionByName(links_in_buckets(crowd, open_sets, SIMILAR_PERCENT))
     return component_labels(labels.select(F.col("component").alias("low"), F.col("node").alias("high")).unionByName(found))
 
 

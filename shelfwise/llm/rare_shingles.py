@@ -5,6 +5,10 @@ enough, the first shingle that they share stands early in both, since what
 follows it must hold all that they have in common. So only early shingles are
 joined, each with the sizes of sets that its place still allows. A text with
 many shingles of its own has no early one that others know, and drops out.
+
+Where very many texts are made of the same few shingles, as in lists, even early
+ones are common. Such crowded groups give no pairs: their texts are returned
+instead, to be compared where they stand (``crowded_buckets``).
 """
 
 from __future__ import annotations
@@ -16,14 +20,19 @@ from shelfwise.llm.staging import staged
 
 #: Sizes of one class differ by about three in a hundred.
 SIZE_CLASSES = 32
+#: A shingle that so many sets of about one size have early on gives no pairs.
+CROWD = 256
 
 
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(size) * SIZE_CLASSES).cast("int")
 
 
-def unlinked_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (low, high) of ids, among them all similar ones of different components.
+def unlinked_candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(distinct pairs, crowded ids) that cover all similar pairs of different components.
+
+    A similar pair is among the pairs (low, high), or both its ids (doc_id) are
+    crowded. There are at most ``CROWD`` pairs for each early shingle of a set.
 
     ``sets`` has doc_id, component, shingles, an array of distinct longs, and
     set_key, which tells apart the sets of texts that share an id.
@@ -51,8 +60,10 @@ def unlinked_candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     # Of two components one is not the first of its key, so members of the first are never paired with each other.
     key = ["shingle", "size_class"]
-    firsts = early.groupBy(*key).agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    mixed = early.join(firsts, key)
+    groups = early.groupBy(*key).agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("sets"))
+    groups = staged(groups.where("first < last"), "groups")
+    crowded = early.join(groups.where(F.col("sets") > CROWD), key, "left_semi").select("doc_id").distinct()
+    mixed = early.join(groups.where(F.col("sets") <= CROWD), key)
     one = mixed.where("component > first").alias("one")
     other = mixed.alias("other")
     both = F.col("one.n") + F.col("other.n")
@@ -60,4 +71,5 @@ def unlinked_candidates(sets: DataFrame, percent: int) -> DataFrame:
         F.col("one.larger") == 1 - F.col("other.larger"),
         F.col("one.component") > F.col("other.component"),
         whole * F.least("one.rest", "other.rest") >= percent * both])
-    return pairs.select(F.least("one.doc_id", "other.doc_id").alias("low"), F.greatest("one.doc_id", "other.doc_id").alias("high")).distinct()
+    pairs = pairs.select(F.least("one.doc_id", "other.doc_id").alias("low"), F.greatest("one.doc_id", "other.doc_id").alias("high")).distinct()
+    return pairs, crowded

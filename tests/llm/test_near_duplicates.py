@@ -9,8 +9,10 @@ import pyarrow as pa
 
 from shelfwise.llm.arrow_text import shingle_sets
 from shelfwise.llm.components import component_labels
+from shelfwise.llm.crowded_buckets import links_in_buckets
 from shelfwise.llm.near_duplicates import BAND_BINS, near_duplicate_groups, without_near_duplicates
 from shelfwise.llm.one_permutation import probe_orders, signatures
+from shelfwise.llm.rare_shingles import unlinked_candidates
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -115,3 +117,31 @@ def test_similar_texts_in_crowded_buckets_are_linked(spark):
     groups = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert groups[1] == 0
     assert groups == by_all_pairs(texts)
+
+
+def test_lists_of_the_same_shingles_give_few_pairs(spark):
+    """Sets of 160 of the same 200 shingles; some drop only a few and are similar."""
+    draw = np.random.default_rng(8)
+    kept = [np.sort(draw.permutation(200)[: draw.choice([160, 160, 160, 180])]) for _ in range(700)]
+    sets = spark.createDataFrame([(i, i, i, [int(x) for x in s]) for i, s in enumerate(kept)],
+                                 "doc_id long, component long, set_key long, shingles array<long>")
+    pairs, crowded = unlinked_candidates(sets, 75)
+    crowd = {r["doc_id"] for r in crowded.collect()}
+    covered = {(r["low"], r["high"]) for r in pairs.collect()}
+    assert len(covered) < 700 * 256 / 4
+    held = np.zeros((700, 200), int)
+    for i, s in enumerate(kept):
+        held[i, s] = 1
+    common = held @ held.T
+    both = held.sum(axis=1)[:, None] + held.sum(axis=1)
+    similar = np.argwhere(np.triu(100 * common >= 75 * (both - common), 1)).tolist()
+    assert len(similar) > 100 and all((a, b) in covered or {a, b} <= crowd for a, b in similar)
+
+    links = links_in_buckets(spark.range(700).selectExpr("1L as bucket", "id as doc_id"), sets, 75, slice_shingles=20_000)
+    assert links.count() < 700 * 6
+    labels = {r["node"]: r["component"] for r in component_labels(links).collect()}
+    want = list(range(700))
+    for _ in range(20):
+        for a, b in similar:
+            want[a] = want[b] = min(want[a], want[b])
+    assert [labels.get(i, i) for i in range(700)] == want

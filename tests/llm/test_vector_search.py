@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfwise.llm import vector_search
 from shelfwise.llm.vector_search import best_in_shelf, nearest_vectors
 
 
@@ -37,3 +38,14 @@ def test_bounds_skip_blocks_without_changing_results():
     expected = by_sorting(table, ids[::100].tolist(), 5)
     got = sorted(zip(rows.tolist(), (-scores).tolist(), found.tolist(), strict=True))
     assert [(i, -s) for _, s, i in got] == [expected[q, r] for q in ids[::100].tolist() for r in range(1, 6)]
+
+
+def test_grid_of_several_parts_equals_sorting(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 100)
+    monkeypatch.setattr(vector_search, "RANGE_ROWS", 300)
+    draw = np.random.default_rng(6)
+    vectors = {i: draw.integers(-9, 10, 8).tolist() for i in range(1_000)}
+    vectors |= {i: vectors[500] for i in range(100, 900, 3)}  # many copies of one vector: ties to the smaller ids
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+    found = nearest_vectors(table, F.col("vec_id") % 4 == 0).collect()
+    assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found} == by_sorting(vectors, list(range(0, 1_000, 4)), 5)

@@ -86,6 +86,18 @@ def test_stream_restart(spark, small_dir, scratch):
     assert got.exceptAll(once).count() == 0
 
 
+def test_load_writes_one_file_a_day(spark, small_dir, scratch):
+    store = order_store(spark, os.path.join(scratch, "orders"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # as with more rows, where every task has its share of each day
+    try:
+        store.load(read_table(spark, small_dir, ORDER_LINES))
+    finally:
+        spark.conf.unset(coalesce)
+    files = store.table().select("order_day", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("order_day").distinct().count()
+
+
 def test_demand_laws(spark, odd_dir):
     s = demand.demand_summary(spark, odd_dir).collect()
     assert s

@@ -45,6 +45,15 @@ def _fields(bare: Column, sep: Column) -> Column:
     return F.length(bare) - F.length(F.replace(bare, sep, F.lit(""))) + 1
 
 
+def _measured(records: DataFrame, separators: Sequence[str]) -> DataFrame:
+    """Adds ``counts``, the number of fields by each separator, and ``stray``: a
+    quote that opens a cell but does not close it. Both are worked out once."""
+    bare = without_quoted_cells(F.col("text"))
+    found = F.transform(F.array(bare), lambda b: F.struct(
+        F.array(*[_fields(b, F.lit(sep)) for sep in separators]).alias("counts"), b.rlike(r'(^|[,;\t|])"').alias("stray")))
+    return records.withColumn("found", F.get(found, F.lit(0))).select("*", "found.*").drop("found")
+
+
 def layouts(records: DataFrame, separators: Sequence[str] = SEPARATORS) -> DataFrame:
     """Per file: encoding, separator, number of fields, header and the header's line.
 
@@ -54,15 +63,26 @@ def layouts(records: DataFrame, separators: Sequence[str] = SEPARATORS) -> DataF
     against it: a pattern of the title lines ends with them. A file without a
     separator has a single column.
     """
+    return _layouts(_measured(records, separators), separators)
+
+
+def _layouts(records: DataFrame, separators: Sequence[str]) -> DataFrame:
+    # Texts stay out of the grouping; only the headers are looked up afterwards.
     ends = records.groupBy("file").agg(F.max(F.col("line") + F.col("lines") - 1).alias("end"))
-    tried = records.withColumn("bare", without_quoted_cells(F.col("text"))).withColumn("sep", F.explode(F.array(*map(F.lit, separators))))
-    shapes = tried.groupBy("file", "encoding", "sep", _fields(F.col("bare"), F.col("sep")).alias("fields")).agg(
-        F.count("*").alias("agree"), F.sum("lines").alias("covered"), F.min("line").alias("header_line"), F.min_by("text", "line").alias("header"))
+    shapes = records.groupBy("file", "encoding", "counts").agg(
+        F.count("*").alias("agree"), F.sum("lines").alias("covered"), F.min("line").alias("header_line"))
+    shapes = shapes.select("*", F.posexplode("counts").alias("at", "fields")).withColumn(
+        "sep", F.get(F.array(*map(F.lit, separators)), F.col("at")))
+    shapes = shapes.groupBy("file", "encoding", "sep", "fields").agg(
+        F.sum("agree").alias("agree"), F.sum("covered").alias("covered"), F.min("header_line").alias("header_line"))
     share = F.col("covered") / (F.col("end") - F.col("header_line") + 1)
     splits = (F.col("fields") > 1) & (share >= 0.5)
-    best = F.max_by(F.struct("sep", "fields", "header", "header_line"),
+    best = F.max_by(F.struct("sep", "fields", "header_line"),
                     F.struct(splits, F.when(~splits, -F.col("fields")), F.col("agree") * (F.col("fields") - 1) * F.pow(share, F.lit(16)), "agree", "sep"))
-    return shapes.join(ends, "file").groupBy("file", "encoding").agg(best.alias("best")).select("file", "encoding", "best.*")
+    chosen = shapes.join(ends, "file").groupBy("file", "encoding").agg(best.alias("best")).select("file", "encoding", "best.*")
+    chosen = scratch_table(chosen, "shapes")
+    headers = records.select("file", F.col("line").alias("header_line"), F.col("text").alias("header"))
+    return chosen.join(headers, ["file", "header_line"]).select("file", "encoding", "sep", "fields", "header", "header_line")
 
 
 def column_names(header: str, sep: str) -> list[str]:
@@ -96,11 +116,11 @@ def ingest(spark: SparkSession, folder: str, types: Mapping[str, str] | None = N
     value are left out, and columns that a file lacks are null.
     """
     types = types or {}
-    records = read_records(spark, folder, eight_bit)
-    files = scratch_table(layouts(records), "layouts")
+    records = scratch_table(_measured(read_records(spark, folder, eight_bit), SEPARATORS), "records")
+    files = scratch_table(_layouts(records, SEPARATORS), "layouts")
     body = records.drop("encoding").join(files, "file").where(F.col("line") > F.col("header_line"))
-    bare = without_quoted_cells(F.col("text"))
-    body = body.withColumn("fits", ~bare.rlike(r'(^|[,;\t|])"') & (_fields(bare, F.col("sep")) == F.col("fields")))
+    place = F.array_position(F.array(*map(F.lit, SEPARATORS)), F.col("sep")).cast("int")
+    body = body.withColumn("fits", ~F.col("stray") & (F.element_at("counts", place) == F.col("fields")))
     rejects = body.where(~F.col("fits")).select(F.col("file").alias("_source"), "line", F.concat(F.lit("does not fit "), "fields", F.lit(" columns")).alias("reason"),
                              F.col("text").alias("raw"))
     body, rows = body.where("fits"), None
@@ -109,9 +129,10 @@ def ingest(spark: SparkSession, folder: str, types: Mapping[str, str] | None = N
         schema = ", ".join(f"c{i} string" for i in range(len(names)))
         parsed = F.from_csv("text", schema, {"sep": layout["sep"], "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
         same = (F.col("sep") == layout["sep"]) & (F.col("header") == layout["header"])
-        cells = [F.when(~F.col(f"cells.c{i}").isin(*([""] if name in keys else NO_VALUE)), F.col(f"cells.c{i}")).alias(name)
+        cells = [F.when(~F.col(f"c{i}").isin(*([""] if name in keys else NO_VALUE)), F.col(f"c{i}")).alias(name)
                  for i, name in enumerate(names)]
-        part = body.where(same).select(F.struct("file", "line", "text").alias("_record"), parsed.alias("cells")).select("_record", *cells)
+        # inline, because the cells of a struct would each parse the record again
+        part = body.where(same).select(F.struct("file", "line", "text").alias("_record"), F.inline(F.array(parsed))).select("_record", *cells)
         part = part.where(F.coalesce(*[F.col(f"`{name}`") for name in names]).isNotNull())
         rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
     if rows is None:

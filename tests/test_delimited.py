@@ -110,3 +110,11 @@ def test_encodings_titles_and_declared_types(spark, scratch):
     files = {os.path.basename(r["file"]): (r["encoding"], r["sep"], r["header_line"]) for r in spark.read.parquet(f"{target}/files").collect()}
     assert files == {"0.csv": ("gb18030", ",", 21), "1.csv": ("utf-8", ";", 1), "2.csv": ("gb18030", "\t", 2),
                      "3.csv": ("utf-8", "|", 8), "ru.csv": ("windows-1251", ";", 1)}
+
+
+def test_a_record_is_parsed_once(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("name,note,size\nlamp,red,1\nchair,blue,2\n")
+    rows = ingest(spark, scratch).rows
+    assert rows.count() == 2
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1

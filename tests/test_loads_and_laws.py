@@ -42,6 +42,22 @@ def test_partition_upsert(spark, scratch):
     assert got == {"k": (2, "two"), "j": (1, "j1")}
 
 
+def test_upsert_writes_few_files(spark, scratch):
+    store = PartitionUpsertStore(spark, os.path.join(scratch, "f"), ["d", "k"], ["ver"], "d")
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("ver"),
+                                    F.date_add(F.lit("2025-09-01"), (F.col("id") % 20).cast("int")).alias("d"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # as with more rows, where every task has its share of each day
+    try:
+        for version in (1, 2):
+            assert store.upsert(rows.withColumn("ver", F.lit(version))) == 20
+            files = store.table().select(F.input_file_name()).distinct().count()
+            assert files < 20 + 8  # days and tasks, not their product
+    finally:
+        spark.conf.unset(coalesce)
+    assert store.table().where("ver = 2").count() == store.table().count() == 4000
+
+
 def test_absent_fields_survive(spark, scratch):
     path = os.path.join(scratch, "a")
     store = PartitionUpsertStore(spark, path, ["k"], ["ver"], "d", keep_absent=True)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shelfwise.operators import dedup
 from shelfwise.plans import demand, orders, pivot, profit
 from shelfwise.sinks.store import InsertIfAbsentStore, PartitionUpsertStore
 from shelfwise.sources.tables import ORDER_LINES, read_table
@@ -85,6 +86,14 @@ def test_batch_loads_equal_one_shot_load(spark, small_dir, scratch):
     assert audit == progress
 
 
+def test_fingerprints_of_large_tables(spark, small_dir, monkeypatch):
+    want = orders.order_line_fingerprint(spark, small_dir).collect()
+    monkeypatch.setattr(dedup, "TASK_BYTES", 4000)
+    got = orders.order_line_fingerprint(spark, small_dir)
+    assert sorted(got.collect(), key=repr) == sorted(want, key=repr)
+    assert got.select(F.spark_partition_id()).distinct().count() > 8  # the session's shuffle partitions
+
+
 def test_stream_restart(spark, small_dir, scratch):
     lines = read_table(spark, small_dir, ORDER_LINES)
     src = os.path.join(scratch, "landing")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import formatting, keys, numbers
-from shelfwise.plans.orders import ORDER_KEY, load_facts, stored_orders, typed_quantities
+from shelfwise.plans.orders import ORDER_KEY, QUANTITY_COLUMNS, load_facts, stored_orders, typed_quantities
 from shelfwise.sources.tables import ORDER_LINES, read_table
 
 AMOUNT = "decimal(30,6)"
@@ -261,7 +261,7 @@ ORDER_FORMULAS = [
 def pivot_calculated_columns(spark: SparkSession, folder: str,
                              formulas: Sequence[tuple[str, str]] = tuple(ORDER_FORMULAS)) -> DataFrame:
     """Order rows with ordered calculated columns."""
-    typed = typed_quantities(stored_orders(read_table(spark, folder, ORDER_LINES)))
+    typed = typed_quantities(stored_orders(read_table(spark, folder, ORDER_LINES), QUANTITY_COLUMNS))
     base = typed.select(
         *ORDER_KEY,
         *[F.coalesce(value, F.lit(0).cast(typed.schema[value].dataType)).alias(name)

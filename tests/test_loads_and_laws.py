@@ -94,6 +94,12 @@ def test_fingerprints_of_large_tables(spark, small_dir, monkeypatch):
     assert got.select(F.spark_partition_id()).distinct().count() > 8  # the session's shuffle partitions
 
 
+def test_jobs_on_keys_leave_long_texts_out_of_the_shuffle(spark, small_dir):
+    for job in (orders.order_line_fingerprint, orders.order_business_day, orders.order_quantity_price_parse,
+                orders.orders_in_date_window, orders.stored_orders_page, pivot.pivot_calculated_columns):
+        assert "product_name" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString(), job
+
+
 def test_stream_restart(spark, small_dir, scratch):
     lines = read_table(spark, small_dir, ORDER_LINES)
     src = os.path.join(scratch, "landing")
